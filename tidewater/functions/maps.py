@@ -6,6 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst inlines a projected expression into every place that refers to
+    it (filters pushed through projections, collapsed projections), so an
+    expensive value used several times would be computed several times per
+    row.  Binding it through a one-element ``transform`` keeps one
+    evaluation.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def dedupe_entries(entries: Column, keep: str = "last") -> Column:
     """Drop entries whose key repeats, keeping the ``first`` or ``last`` one.
 
@@ -31,10 +43,13 @@ def dedupe_entries(entries: Column, keep: str = "last") -> Column:
 def unique_key_map(m: Column, keep: str = "last") -> Column:
     """``m`` with one entry per key; maps that already have unique keys pass
     through untouched."""
-    keys = F.map_keys(m)
-    return F.when(m.isNull(), F.lit(None)).when(
-        F.size(F.array_distinct(keys)) == F.size(keys), m
-    ).otherwise(F.map_from_entries(dedupe_entries(F.map_entries(m), keep)))
+    def unique(v: Column) -> Column:
+        keys = F.map_keys(v)
+        return F.when(v.isNull(), F.lit(None)).when(
+            F.size(F.array_distinct(keys)) == F.size(keys), v
+        ).otherwise(F.map_from_entries(dedupe_entries(F.map_entries(v), keep)))
+
+    return let(m, unique)
 
 
 def json_object_map(text: Column) -> Column:
