@@ -54,26 +54,18 @@ def decode_container_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) ->
     )
 
 
-def join_partial_lines(decoded: DataFrame) -> DataFrame:
-    """Rejoin split messages per file and stream.
+def number_fragments(decoded: DataFrame) -> DataFrame:
+    """Decodable lines numbered by the record they belong to.
 
     Within (path, stream), in time order to the nanosecond, a run of partial
-    fragments plus the next final fragment is one record; an unclosed run is
-    a record too.  The record a fragment belongs to is the number of final
-    fragments before it: a running count.  It is computed as a distributed
-    prefix sum, so one busy file does not land in one task: a window over
-    (path, stream, minute) counts locally, and per-minute totals, which are
-    few, give each minute's offset.  Records are then assembled per
-    (path, stream, record), in order, with ``array_join``.
+    fragments plus the next final fragment is one record, so a fragment's
+    record number is the count of final fragments before it: a running count.
+    It is computed as a distributed prefix sum, so one busy file does not land
+    in one task: a window over (path, stream, minute) counts locally, and the
+    per-minute totals, which are few, give each minute's offset.
     """
-    base = decoded.select(
-        "path", "stream", "ts", "time_text", "partial", "message", "line",
-    )
-    single = base.where(F.col("stream").isNull()).select(
-        "path", "stream", "ts", "time_text", "message", F.lit(1).alias("n_fragments")
-    )
     frags = (
-        base.where(F.col("stream").isNotNull())
+        decoded.where(F.col("stream").isNotNull())
         .withColumn("us", F.unix_micros("ts"))
         .withColumn("ns", sub_micro_nanos(F.col("time_text")))
         .withColumn("tie", F.xxhash64("line"))
@@ -93,15 +85,21 @@ def join_partial_lines(decoded: DataFrame) -> DataFrame:
             .rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).drop("n_closes")
-    numbered = local.join(offsets, ["path", "stream", "minute"]).withColumn(
+    return local.join(offsets, ["path", "stream", "minute"]).withColumn(
         "record", F.coalesce(F.col("offset"), F.lit(0)) + F.coalesce(F.col("before"), F.lit(0))
     )
+
+
+def assemble_records(numbered: DataFrame) -> DataFrame:
+    """One record per (path, stream, record number): fragments joined in time
+    order without a separator, timed by the first fragment.  A group holds one
+    run of fragments, so its size is bounded by the run, not by the file."""
     records = numbered.groupBy("path", "stream", "record").agg(
         F.array_sort(
             F.collect_list(F.struct("us", "ns", "tie", "ts", "time_text", "message"))
         ).alias("parts")
     )
-    joined = records.select(
+    return records.select(
         "path",
         "stream",
         F.element_at("parts", 1)["ts"].alias("ts"),
@@ -109,7 +107,23 @@ def join_partial_lines(decoded: DataFrame) -> DataFrame:
         F.array_join(F.transform("parts", lambda p: p["message"]), "").alias("message"),
         F.size("parts").alias("n_fragments"),
     )
-    return joined.unionByName(single)
+
+
+def undecodable_records(decoded: DataFrame) -> DataFrame:
+    """Lines in neither runtime format: each is a record of its own."""
+    return decoded.where(F.col("stream").isNull()).select(
+        "path", "stream", "ts", "time_text", "message", F.lit(1).alias("n_fragments")
+    )
+
+
+def join_partial_lines(decoded: DataFrame) -> DataFrame:
+    """Rejoin messages the container runtime split, per file and stream.
+
+    An unclosed run at the end of a file is a record too; stack-trace lines
+    are not joined.  Output: ``path, stream, ts, time_text, message,
+    n_fragments``.
+    """
+    return assemble_records(number_fragments(decoded)).unionByName(undecodable_records(decoded))
 
 
 def unique_pods(pods: DataFrame) -> DataFrame:

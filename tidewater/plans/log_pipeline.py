@@ -23,7 +23,15 @@ def log_pipeline(
     like the stored ones: ``record_id, ts, stream, log, level, kubernetes,
     fields``."""
     decoded = I.decode_container_lines(lines)
-    records = I.with_pod_identity(I.join_partial_lines(decoded))
+    return records_pipeline(I.join_partial_lines(decoded), pods, parsers)
+
+
+def records_pipeline(
+    joined: DataFrame, pods: DataFrame, parsers: dict[str, str] = I.DEFAULT_PARSERS
+) -> DataFrame:
+    """The steps after partial-line joining: pod metadata, message parsing,
+    level, and the stored record shape."""
+    records = I.with_pod_identity(joined)
     enriched = I.enrich_with_pods(records, pods)
     parsed = I.apply_pod_parser(enriched, parsers)
     merged = I.merge_json_payload(parsed).withColumn(
