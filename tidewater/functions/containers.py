@@ -13,18 +13,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# <pod>_<namespace>_<container>-<64 hex digits>.log, after the last slash.
-FILE_NAME = r"^(?:.*/)?([^_/]+)_([^_/]+)_([^/]+)-([0-9a-f]{64})\.log$"
 RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 DOCKER_SCHEMA = "struct<log:string,stream:string,time:string>"
 
 
-def pod_identity(path: Column) -> dict[str, Column]:
-    ok = path.rlike(FILE_NAME)
+def file_name_parts(path: Column) -> Column:
+    """The file name of ``<pod>_<namespace>_<container>-<64 hex>.log`` split
+    into ``[pod, namespace, container]``; NULL when the name has another shape.
+
+    String functions on the file name, rather than one large regular
+    expression, keep this in generated code and cheap per line.
+    """
+    base = F.substring_index(path, "/", -1)
+    n = F.length(base)
+    shaped = (
+        base.endswith(".log")
+        & (n > 70)
+        & (F.substring(base, -69, 1) == "-")
+        & F.substring(base, -68, 64).rlike("^[0-9a-f]{64}$")
+    )
+    return F.when(shaped, F.split(base.substr(F.lit(1), n - 69), "_", 3))
+
+
+def pod_identity(parts: Column) -> dict[str, Column]:
+    """Pod, namespace and container from ``file_name_parts``; all NULL unless
+    the three parts are present and non-empty."""
+    ok = F.coalesce(
+        (F.size(parts) == 3)
+        & (F.length(F.element_at(parts, 1)) > 0)
+        & (F.length(F.element_at(parts, 2)) > 0)
+        & (F.length(F.element_at(parts, 3)) > 0),
+        F.lit(False),
+    )
     return {
-        "pod_name": F.when(ok, F.regexp_extract(path, FILE_NAME, 1)),
-        "namespace_name": F.when(ok, F.regexp_extract(path, FILE_NAME, 2)),
-        "container_name": F.when(ok, F.regexp_extract(path, FILE_NAME, 3)),
+        "pod_name": F.when(ok, F.element_at(parts, 1)),
+        "namespace_name": F.when(ok, F.element_at(parts, 2)),
+        "container_name": F.when(ok, F.element_at(parts, 3)),
     }
 
 

@@ -13,7 +13,13 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.containers import decoded_parts, pod_identity, runtime_fields, sub_micro_nanos
+from tidewater.functions.containers import (
+    decoded_parts,
+    file_name_parts,
+    pod_identity,
+    runtime_fields,
+    sub_micro_nanos,
+)
 from tidewater.functions.levels import log_level
 from tidewater.functions.maps import dedupe_entries, json_object_map, let
 
@@ -36,9 +42,10 @@ def skip_long_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFr
 
 def with_pod_identity(lines: DataFrame) -> DataFrame:
     """Pod, namespace and container from the log file name (NULL when it does not fit)."""
-    for name, col in pod_identity(F.col("path")).items():
-        lines = lines.withColumn(name, col)
-    return lines
+    cols = [c for c in lines.columns if c not in ("pod_name", "namespace_name", "container_name")]
+    staged = lines.select(*cols, file_name_parts(F.col("path")).alias("_parts"))
+    ident = pod_identity(F.col("_parts"))
+    return staged.select(*cols, *[c.alias(n) for n, c in ident.items()])
 
 
 def decode_container_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFrame:
