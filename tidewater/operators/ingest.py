@@ -62,7 +62,10 @@ def decode_container_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) ->
 
 
 def number_fragments(decoded: DataFrame) -> DataFrame:
-    """Decodable lines numbered by the record they belong to.
+    """Decodable lines, each with the number of the record it belongs to.
+
+    This per-line form serves the stream, which must park the lines of runs
+    that are still open; ``join_partial_lines`` is the cheaper batch form.
 
     Within (path, stream), in time order to the nanosecond, a run of partial
     fragments plus the next final fragment is one record, so a fragment's
@@ -98,22 +101,15 @@ def number_fragments(decoded: DataFrame) -> DataFrame:
 
 
 def assemble_records(numbered: DataFrame) -> DataFrame:
-    """One record per (path, stream, record number): fragments joined in time
-    order without a separator, timed by the first fragment.  A group holds one
-    run of fragments, so its size is bounded by the run, not by the file."""
+    """One record per (path, stream, record number) of ``number_fragments``:
+    fragments joined in time order without a separator, timed by the first
+    fragment.  A group holds one run of fragments, bounded by the run."""
     records = numbered.groupBy("path", "stream", "record").agg(
         F.array_sort(
             F.collect_list(F.struct("us", "ns", "tie", "ts", "time_text", "message"))
         ).alias("parts")
     )
-    return records.select(
-        "path",
-        "stream",
-        F.element_at("parts", 1)["ts"].alias("ts"),
-        F.element_at("parts", 1)["time_text"].alias("time_text"),
-        F.array_join(F.transform("parts", lambda p: p["message"]), "").alias("message"),
-        F.size("parts").alias("n_fragments"),
-    )
+    return _assembled(records)
 
 
 def undecodable_records(decoded: DataFrame) -> DataFrame:
@@ -123,14 +119,94 @@ def undecodable_records(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _assembled(parts: DataFrame) -> DataFrame:
+    return parts.select(
+        "path",
+        "stream",
+        F.element_at("parts", 1)["ts"].alias("ts"),
+        F.element_at("parts", 1)["time_text"].alias("time_text"),
+        F.array_join(F.transform("parts", lambda p: p["message"]), "").alias("message"),
+        F.size("parts").alias("n_fragments"),
+    )
+
+
 def join_partial_lines(decoded: DataFrame) -> DataFrame:
     """Rejoin messages the container runtime split, per file and stream.
 
-    An unclosed run at the end of a file is a record too; stack-trace lines
-    are not joined.  Output: ``path, stream, ts, time_text, message,
-    n_fragments``.
+    Output: ``path, stream, ts, time_text, message, n_fragments``.  An
+    unclosed run at the end of a file is a record too, stack-trace lines are
+    not joined, and undecodable lines (NULL stream) are records of their own
+    because each counts as final.
+
+    Lines are shuffled once, by (path, stream, minute).  Inside a minute the
+    running count of final fragments splits the lines into pieces, which are
+    assembled where they are.  Only a piece that continues from the previous
+    minute or into the next one lacks a part of its record; per-minute
+    totals (few rows) give every piece its global record number, and just
+    those boundary pieces are shuffled again to be merged.  One busy file
+    therefore spreads over its minutes, and the second shuffle carries at
+    most two pieces per file and minute instead of every line.
     """
-    return assemble_records(number_fragments(decoded)).unionByName(undecodable_records(decoded))
+    frags = (
+        decoded.select("path", "stream", "ts", "time_text", "partial", "message", "line")
+        .withColumn("us", F.unix_micros("ts"))
+        .withColumn("ns", sub_micro_nanos(F.col("time_text")))
+        .withColumn("tie", F.xxhash64("line"))
+        .withColumn("minute", F.floor(F.col("us") / F.lit(60_000_000)))
+        .withColumn("closes", F.coalesce((~F.col("partial")).cast("long"), F.lit(1)))
+        .drop("line")
+    )
+    in_minute = Window.partitionBy("path", "stream", "minute").orderBy("us", "ns", "tie")
+    local = frags.withColumn(
+        "piece",
+        F.coalesce(
+            F.sum("closes").over(in_minute.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    )
+    pieces = local.groupBy("path", "stream", "minute", "piece").agg(
+        F.array_sort(
+            F.collect_list(F.struct("us", "ns", "tie", "ts", "time_text", "message"))
+        ).alias("parts"),
+        F.max("closes").alias("closed"),
+    )
+    per_minute = pieces.groupBy("path", "stream", "minute").agg(
+        F.sum("closed").alias("n_closed"), F.max_by("closed", "piece").alias("last_closed")
+    )
+    over_minutes = Window.partitionBy("path", "stream").orderBy("minute")
+    minutes = per_minute.select(
+        "path",
+        "stream",
+        "minute",
+        F.coalesce(
+            F.sum("n_closed").over(over_minutes.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("offset"),
+        F.coalesce(F.lag("last_closed").over(over_minutes), F.lit(1)).alias("prev_closed"),
+    )
+    # Undecodable lines have a NULL stream, so the keys compare NULL-safely.
+    p, m = pieces.alias("p"), minutes.alias("m")
+    same = (
+        (F.col("p.path") == F.col("m.path"))
+        & F.col("p.stream").eqNullSafe(F.col("m.stream"))
+        & F.col("p.minute").eqNullSafe(F.col("m.minute"))
+    )
+    numbered = (
+        p.join(m, same)
+        .select("p.*", "m.offset", "m.prev_closed")
+        .withColumn("record", F.col("offset") + F.col("piece"))
+        .withColumn(
+            "whole",
+            (F.col("closed") == 1) & ~((F.col("piece") == 0) & (F.col("prev_closed") == 0)),
+        )
+    )
+    whole = numbered.where(F.col("whole")).select("path", "stream", "parts")
+    merged = (
+        numbered.where(~F.col("whole"))
+        .groupBy("path", "stream", "record")
+        .agg(F.array_sort(F.flatten(F.collect_list("parts"))).alias("parts"))
+        .select("path", "stream", "parts")
+    )
+    return _assembled(whole.unionByName(merged))
 
 
 def unique_pods(pods: DataFrame) -> DataFrame:
