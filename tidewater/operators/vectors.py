@@ -110,7 +110,7 @@ def _steps_covering(ts_us: Column, grid: Grid, window: dt.timedelta) -> tuple[Co
     return first, last
 
 
-def _in_reach(samples: DataFrame, grid: Grid, window: dt.timedelta) -> DataFrame:
+def in_reach(samples: DataFrame, grid: Grid, window: dt.timedelta) -> DataFrame:
     """Drop samples no step can see.  The bounds are literals, so the filter
     reaches the Parquet scan."""
     lo = F.timestamp_micros(F.lit(grid.start_us - micros(window)))
@@ -120,7 +120,7 @@ def _in_reach(samples: DataFrame, grid: Grid, window: dt.timedelta) -> DataFrame
 
 def range_samples(samples: DataFrame, grid: Grid, window: dt.timedelta) -> DataFrame:
     """Each sample copied to every step ``k`` with ``ts`` in ``(t - window, t]``."""
-    s = _in_reach(samples, grid, window)
+    s = in_reach(samples, grid, window)
     if "series" not in s.columns:
         s = with_series(s)
     ts_us = F.unix_micros(F.col("ts"))

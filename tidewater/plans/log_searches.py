@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.timefn import utc
 from tidewater.operators import search as S
-from tidewater.session import run_folder, use_utc
+from tidewater.session import run_folder, shared_root, use_utc
 from tidewater.sources.logs import read_logs, write_daily_logs
 from tidewater.sources.tables import read_log_records
 
@@ -134,6 +134,7 @@ def log_report(
     now: dt.datetime = DEFAULT_NOW,
     lookback: dt.timedelta = dt.timedelta(hours=6),
     interval: dt.timedelta | str = "auto",
+    materialize: bool = True,
 ) -> dict[str, dict[str, DataFrame]]:
     """The overview, Spark and pipeline dashboards over one time slice.
 
@@ -144,6 +145,12 @@ def log_report(
     if interval == "auto":
         interval = S.auto_interval(lookback)
     window = log_time_slice(logs, now, lookback)
+    if materialize:
+        # Every panel reads the one slice: checkpoint it to the shared folder
+        # so the stored records are scanned and parsed once.  The slice is
+        # bounded by the look-back, not by the table.
+        shared_root(logs.sparkSession)
+        window = window.checkpoint(eager=True)
     boards = {
         "overview": {
             "log_volume_by_namespace": lambda: log_volume_by_namespace(window, interval),

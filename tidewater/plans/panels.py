@@ -18,7 +18,7 @@ from tidewater.functions.maps import label_or_empty
 from tidewater.functions.timefn import utc
 from tidewater.operators import vectors as V
 from tidewater.operators.vectors import Grid
-from tidewater.session import use_utc
+from tidewater.session import shared_root, use_utc
 from tidewater.sources.tables import read_metric_samples, read_metric_samples_of
 
 AT = utc("2026-03-08T18:00:00Z")
@@ -475,10 +475,20 @@ spark_pods_over_time_job = panel_job(spark_pods_over_time)
 executor_nodes_over_time_job = panel_job(executor_nodes_over_time)
 
 
+def dashboard_samples(samples: DataFrame, grid: Grid = RANGE) -> DataFrame:
+    """The samples any panel of a refresh over ``grid`` can see, parsed once
+    and checkpointed to the shared folder, so every panel reads them instead
+    of scanning and parsing the raw table again.  The slice is bounded by the
+    grid plus the longest window (one day), not by the table."""
+    shared_root(samples.sparkSession)
+    return V.in_reach(samples, grid, DAY).checkpoint(eager=True)
+
+
 def metric_dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh of the data pipeline dashboard over the default day."""
     board = "data_pipeline"
-    return metric_dashboard_refresh(_samples_for(spark, tables_dir, DASHBOARDS[board]), board)
+    samples = dashboard_samples(_samples_for(spark, tables_dir, DASHBOARDS[board]))
+    return metric_dashboard_refresh(samples, board)
 
 
 def label_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
