@@ -1,0 +1,25 @@
+import math
+
+from tidewater.plans import smoke
+
+
+def test_health_check(spark):
+    row = smoke.health_check(spark).first()
+    assert (row["sum"], row["mean"]) == (5050, 50.5)
+
+
+def test_pi_estimate(spark):
+    row = smoke.estimate_pi(spark, 10_000_000, seed=7).first()
+    assert row.samples == 10_000_000
+    assert abs(row.pi - math.pi) < 0.003
+
+
+def test_pi_ignores_partitioning(spark):
+    a = smoke.estimate_pi(spark, 100_000, seed=3, partitions=2).first()
+    b = smoke.estimate_pi(spark, 100_000, seed=3, partitions=7).first()
+    assert a.inside == b.inside
+
+
+def test_inside_unit_circle(spark):
+    pts = spark.createDataFrame([(0.0, 0.0), (1.0, 0.0), (0.6, 0.79), (0.6, 0.8)], "x double, y double")
+    assert smoke.inside_unit_circle(pts).count() == 2

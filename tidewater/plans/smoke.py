@@ -1,0 +1,58 @@
+"""Cluster smoke jobs: a sampled estimate of pi and a tiny sum check.
+
+Both run on generated numbers rather than on stored tables; they exist to
+show that a cluster accepts work, spreads it over executors and returns a
+known answer.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+TWO_32 = float(2**32)
+
+
+def number_range(spark: SparkSession, start: int, end: int, partitions: int | None = None) -> DataFrame:
+    """Integers ``start <= id < end`` spread over ``partitions`` tasks."""
+    return spark.range(start, end, 1, partitions)
+
+
+def unit_square_point(seed: int, row_id: Column) -> tuple[Column, Column]:
+    """A point in [0, 1)^2 from a 64-bit hash of (seed, id): the high and low
+    32 bits.  It depends only on the row, not on how rows are partitioned,
+    so reruns with the same seed agree."""
+    h = F.xxhash64(F.lit(seed), row_id)
+    x = F.shiftrightunsigned(h, 32).cast("double") / TWO_32
+    y = h.bitwiseAND(F.lit(0xFFFFFFFF)).cast("double") / TWO_32
+    return x, y
+
+
+def inside_unit_circle(points: DataFrame) -> DataFrame:
+    """Points with ``x*x + y*y < 1``."""
+    return points.where(F.col("x") * F.col("x") + F.col("y") * F.col("y") < 1)
+
+
+def global_summary(df: DataFrame, column: str) -> DataFrame:
+    """Row count, sum and mean of one column over the whole table."""
+    return df.agg(
+        F.count(F.lit(1)).alias("count"), F.sum(column).alias("sum"), F.avg(column).alias("mean")
+    )
+
+
+def estimate_pi(
+    spark: SparkSession, samples: int = 10_000_000, seed: int = 0, partitions: int | None = None
+) -> DataFrame:
+    """``samples, inside, pi``: four times the share of random points of the
+    unit square that fall inside the quarter circle."""
+    x, y = unit_square_point(seed, F.col("id"))
+    points = number_range(spark, 0, samples, partitions).select(x.alias("x"), y.alias("y"))
+    inside = F.count_if(F.col("x") * F.col("x") + F.col("y") * F.col("y") < 1)
+    return points.agg(F.count(F.lit(1)).alias("samples"), inside.alias("inside")).select(
+        "samples", "inside", (F.lit(4.0) * F.col("inside") / F.col("samples")).alias("pi")
+    )
+
+
+def health_check(spark: SparkSession, n: int = 100) -> DataFrame:
+    """Sum and mean of 1..n (5050 and 50.5 for 100)."""
+    return number_range(spark, 1, n + 1).agg(F.sum("id").alias("sum"), F.avg("id").alias("mean"))
