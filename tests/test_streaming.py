@@ -90,6 +90,10 @@ def test_ingest_stream_rejoins_across_batches(spark, sf001, tmp_path):
     assert sorted(rows_of(got.select("record_id"))) == sorted(rows_of(want.select("record_id")))
 
 
+def null_safe(row):
+    return tuple((v is None, "" if v is None else str(v)) for v in row)
+
+
 def alert_rows(spark, rows):
     return spark.createDataFrame(
         [(T0 + dt.timedelta(seconds=s), a, n, ns, st) for s, a, n, ns, st in rows],
@@ -146,3 +150,43 @@ def test_alert_repeat_and_reopen(spark, tmp_path):
     # Opened at 0; repeated after 12 h; the resolve at day + 10 s closes the
     # group at the check of day + 30 s; the firing at day + 1000 s reopens it.
     assert got == [(30, 1, 0), (30 + 43200, 1, 0), (day + 30, 0, 1), (day + 1030, 1, 0)]
+
+
+def test_alert_digests_survive_restart(spark, sf001, tmp_path):
+    once = sorted(rows_of(A.group_alerts_job(spark, sf001)), key=null_safe)
+    src = str(tmp_path / "src")
+    rest, second = split_table(sf001, "alert_changes", src)
+    out, ck = str(tmp_path / "d"), str(tmp_path / "ck")
+
+    def run():
+        q = A.run_alert_digests(
+            table_stream(spark, src, "alert_changes"), out, ck,
+            available_now=True, lateness=dt.timedelta(0),
+        )
+        q.awaitTermination()
+
+    run()
+    pq.write_table(rest, second)
+    run()
+    twice = sorted(rows_of(spark.read.parquet(out)), key=null_safe)
+    assert twice == once
+
+
+def test_counter_rate_survives_restart(spark, sf001, tmp_path):
+    once = sorted(rows_of(CR.stream_counter_rate_job(spark, sf001)))
+    src = str(tmp_path / "src")
+    rest, second = split_table(sf001, "metric_samples", src)
+    out, ck = str(tmp_path / "r"), str(tmp_path / "ck")
+
+    def run():
+        samples = table_stream(spark, src, "metric_samples")
+        CR.run_counter_rates(samples, out, ck, available_now=True).awaitTermination()
+
+    run()
+    pq.write_table(rest, second)
+    run()
+    twice = sorted(rows_of(CR.read_counter_rates(spark, out)))
+    assert len(twice) == len(once)
+    for a, b in zip(twice, once):
+        assert a[:2] == b[:2]
+        assert a[2] == b[2] if isinstance(b[2], str) else a[2] == pytest.approx(b[2], rel=1e-9)
