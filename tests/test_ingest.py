@@ -188,3 +188,21 @@ def test_log_ingest_writes_daily_partitions(spark, sf001, tmp_path):
     out = P.log_ingest(spark, P._lines(spark, sf001), P.read_pod_meta(spark, sf001), str(tmp_path / "logs"))
     assert out.count() == P.join_partial_lines_job(spark, sf001).count()
     assert out.where(F.col("log_date") != F.to_date("ts")).count() == 0
+
+
+def test_read_container_log_files(spark, tmp_path):
+    from tidewater.sources.logs import read_container_logs
+
+    folder = tmp_path / "containers"
+    folder.mkdir()
+    # Log files made up for the test; only *.log files are read.
+    (folder / f"web-1_shop_app-{HEX}.log").write_text(
+        "2026-03-02T00:00:01Z stdout P ab\n2026-03-02T00:00:02Z stdout F cd\n"
+    )
+    (folder / "notes.txt").write_text("ignored\n")
+    lines = read_container_logs(spark, str(folder))
+    rows = lines.collect()
+    assert [r.line for r in rows] == ["2026-03-02T00:00:01Z stdout P ab", "2026-03-02T00:00:02Z stdout F cd"]
+    assert rows[0].path.endswith(f"web-1_shop_app-{HEX}.log") and rows[0].modified_at is not None
+    joined = I.join_partial_lines(I.decode_container_lines(lines)).collect()
+    assert [r.message for r in joined] == ["abcd"]

@@ -17,6 +17,7 @@ shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,6 +136,15 @@ def range_samples(samples: DataFrame, grid: Grid, window: dt.timedelta) -> DataF
     )
 
 
+def range_vector(samples: DataFrame, grid: Grid, window: dt.timedelta) -> DataFrame:
+    """The samples of each series in ``(t - window, t]`` at every step:
+    ``metric, series, labels, eval_ts, ts, value``; NULL values are skipped."""
+    copies = range_samples(samples.where(F.col("value").isNotNull()), grid, window)
+    return copies.select(
+        "metric", "series", "labels", grid.eval_ts(F.col("k")).alias("eval_ts"), "ts", "value"
+    )
+
+
 def instant_vector(samples: DataFrame, grid: Grid, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
     """Each series' latest sample in ``(t - lookback, t]`` at every step.
 
@@ -347,6 +357,20 @@ def histogram_quantile(bucket_vector: DataFrame, quantiles: list[float]) -> Data
     return arrays.select("eval_ts", per_q.alias("r")).select("eval_ts", "r.quantile", "r.value")
 
 
+def with_series_name(vector: DataFrame, template: str, name: str = "name") -> DataFrame:
+    """Add a display name built from labels, e.g. ``"{namespace}/{persistentvolumeclaim}"``;
+    a missing label reads as ''."""
+    parts, pos = [], 0
+    for m in re.finditer(r"\{([A-Za-z_][A-Za-z0-9_]*)\}", template):
+        if m.start() > pos:
+            parts.append(F.lit(template[pos:m.start()]))
+        parts.append(label_or_empty(F.col("labels"), m.group(1)))
+        pos = m.end()
+    if pos < len(template):
+        parts.append(F.lit(template[pos:]))
+    return vector.withColumn(name, F.concat(*parts) if parts else F.lit(""))
+
+
 def threshold_band(value: Column, steps: list[tuple[float, str]], base: str = "green") -> Column:
     """The name of the highest step ``value`` reaches (``>=``), else ``base``."""
     out = F.lit(base)

@@ -178,10 +178,11 @@ def volume_usage_pct(samples: DataFrame, grid: Grid = RANGE) -> DataFrame:
     used = V.instant_vector(V.select_series(samples, "kubelet_volume_stats_used_bytes"), grid)
     cap = V.instant_vector(V.select_series(samples, "kubelet_volume_stats_capacity_bytes"), grid)
     pct = V.scalar_arithmetic(V.vector_arithmetic(used, "/", cap), "*", 100)
-    return pct.select(
+    named = V.with_series_name(pct, "{namespace}/{persistentvolumeclaim}")
+    return named.select(
         "eval_ts",
         "series",
-        F.concat(_label("namespace"), F.lit("/"), _label("persistentvolumeclaim")).alias("name"),
+        "name",
         "value",
         _band(F.col("value"), [(70, "yellow"), (85, "red")]).alias("band"),
     )
@@ -243,7 +244,8 @@ def task_duration_quantiles(
 
 def log_ingest_rate_by_series(samples: DataFrame, grid: Grid = RANGE, window: dt.timedelta = WINDOW):
     rates = V.counter_rate(V.select_series(samples, "fluentbit_input_records_total"), grid, window)
-    return V.or_default(rates, grid).select("eval_ts", "series", _label("node_name").alias("name"), "value")
+    named = V.with_series_name(V.or_default(rates, grid), "{node_name}")
+    return named.select("eval_ts", "series", "name", "value")
 
 
 def _always(
