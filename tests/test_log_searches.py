@@ -78,3 +78,8 @@ def test_daily_partitions_prune(spark, sf001, tmp_path):
     assert back.count() == want.count()
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "log_date" in plan
+
+
+def test_arrival_lag_matches_duckdb(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(L.log_arrival_lag_job(spark, folder), duck(folder), L.LOG_ARRIVAL_LAG_SQL)

@@ -190,6 +190,19 @@ def report_rows(report: dict[str, dict[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def log_arrival_lag(logs: DataFrame) -> DataFrame:
+    """How late stored records arrive: per namespace and lag in whole days
+    (index day minus UTC event day), the record count.  A lag above zero is
+    a record indexed on a later day than it happened; the spread tells how
+    large a streaming lateness allowance must be to keep such records."""
+    lag = F.datediff(F.col("index_date"), F.to_date(F.col("ts")))
+    return (
+        logs.select(S.namespace().alias("namespace"), lag.alias("lag_days"))
+        .groupBy("namespace", "lag_days")
+        .agg(F.count(F.lit(1)).alias("doc_count"))
+    )
+
+
 def daily_log_partitions(spark: SparkSession, logs: DataFrame, path: str) -> DataFrame:
     """Append records to ``path`` partitioned by UTC event date and return what
     the folder now holds."""
@@ -262,6 +275,10 @@ def airflow_volume_by_component_job(spark, tables_dir):
     return airflow_volume_by_component(_logs(spark, tables_dir))
 
 
+def log_arrival_lag_job(spark, tables_dir):
+    return log_arrival_lag(_logs(spark, tables_dir))
+
+
 def log_report_job(spark, tables_dir):
     return report_rows(log_report(_logs(spark, tables_dir)))
 
@@ -339,6 +356,13 @@ r AS (SELECT *, CAST(row_number() OVER (ORDER BY doc_count DESC, level ASC) AS I
 SELECT level, doc_count, share, rank FROM r WHERE rank <= 10
 """
 
+LOG_ARRIVAL_LAG_SQL = f"""
+SELECT {_K8S['namespace']} AS namespace,
+       CAST(date_diff('day', CAST(ts AS DATE), index_date) AS INTEGER) AS lag_days,
+       COUNT(*) AS doc_count
+FROM log_records GROUP BY 1, 2
+"""
+
 TOP_ERROR_PODS_SQL = f"""
 WITH e AS (SELECT {_K8S['namespace']} AS namespace, {_K8S['pod']} AS pod
            FROM log_records WHERE level = 'ERROR'),
