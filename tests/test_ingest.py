@@ -1,8 +1,10 @@
 import datetime as dt
 import json
+import re
 from collections import defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tidewater.functions.levels import log_level
@@ -99,17 +101,30 @@ def test_partial_fragments_join(spark):
     ]
 
 
+def spark_hash(text):
+    """Spark's ``xxhash64`` of a string (seed 42, signed)."""
+    h = xxhash.xxh64_intdigest(text.encode(), 42)
+    return h - (1 << 64) if h >= (1 << 63) else h
+
+
+def sub_micro_nanos(time_text):
+    """Digits 7-9 of the fraction of an RFC 3339 time, as nanoseconds."""
+    m = re.search(r"\.(\d{1,9})", time_text)
+    return int((m.group(1) if m else "").ljust(9, "0")[6:9])
+
+
 def brute_force_join(rows):
+    """Rejoin fragments with plain Python: per (path, stream), in time order
+    to the nanosecond with ties broken as the library does."""
     groups = defaultdict(list)
-    singles = []
+    out = []
     for r in rows:
         if r.stream is None:
-            singles.append(r.message)
+            out.append(r.message)
         else:
             groups[(r.path, r.stream)].append(r)
-    out = list(singles)
     for frags in groups.values():
-        frags.sort(key=lambda r: (r.ts, (r.time_text.split(".") + [""])[1][6:9].ljust(3, "0")))
+        frags.sort(key=lambda r: (r.ts, sub_micro_nanos(r.time_text), spark_hash(r.line)))
         buf = []
         for r in frags:
             buf.append(r.message)
@@ -124,13 +139,9 @@ def brute_force_join(rows):
 def test_partial_join_matches_brute_force(spark, sf001, odd):
     for folder in (sf001, odd):
         decoded = I.decode_container_lines(P._lines(spark, folder))
-        want = brute_force_join(decoded.collect())
-        got = [r.message for r in I.join_partial_lines(decoded).collect()]
-        assert len(got) == len(want)
-        assert sum(map(len, got)) == sum(map(len, want))
-        # Ties on time leave fragment order open, so compare as multisets of
-        # records wherever a file has no tied fragment times.
-        assert abs(len(set(got) ^ set(want))) <= 0.01 * len(want) + 2
+        want = sorted(brute_force_join(decoded.select("path", "stream", "ts", "time_text", "partial", "message", "line").collect()))
+        got = sorted(r.message for r in I.join_partial_lines(decoded).collect())
+        assert got == want
 
 
 def test_merge_json(spark):
