@@ -217,3 +217,106 @@ def test_read_container_log_files(spark, tmp_path):
     assert rows[0].path.endswith(f"web-1_shop_app-{HEX}.log") and rows[0].modified_at is not None
     joined = I.join_partial_lines(I.decode_container_lines(lines)).collect()
     assert [r.message for r in joined] == ["abcd"]
+
+
+RFC3339 = re.compile(r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})$")
+NAME = re.compile(r"^(?:.*/)?([^_/]+)_([^_/]+)_([^/]+)-([0-9a-f]{64})\.log$")
+
+
+def parse_rfc3339(text):
+    m = RFC3339.match(text) if isinstance(text, str) else None
+    if not m:
+        return None
+    day, clock, frac, zone = m.groups()
+    micros = int((frac or "").ljust(9, "0")[:6])
+    base = dt.datetime.fromisoformat(f"{day}T{clock}{'+00:00' if zone == 'Z' else zone}")
+    return (base + dt.timedelta(microseconds=micros)).astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def brute_force_decode(row):
+    """Decode one raw line with plain Python, by the runtime formats' rules."""
+    line = row.line
+    if len(line.encode()) > 32768:
+        return None
+    m = NAME.match(row.path)
+    ident = m.groups()[:3] if m else (None, None, None)
+    out = None
+    if line.startswith("{"):
+        try:
+            obj = json.loads(line)
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict) and all(isinstance(obj.get(k), str) for k in ("log", "stream", "time")):
+            ts = parse_rfc3339(obj["time"])
+            if ts is not None:
+                log = obj["log"]
+                final = log.endswith("\n")
+                out = (ts, obj["time"], obj["stream"], not final, log[:-1] if final else log)
+    if out is None:
+        parts = line.split(" ", 3)
+        if len(parts) == 4 and parts[2] in ("P", "F") and parse_rfc3339(parts[0]) is not None:
+            out = (parse_rfc3339(parts[0]), parts[0], parts[1], parts[2] == "P", parts[3])
+    if out is None:
+        out = (row.modified_at, None, None, False, line)
+    return (row.path, ident[1], ident[0], ident[2]) + out
+
+
+def test_decode_matches_brute_force(spark, sf001, odd):
+    for folder in (sf001, odd):
+        lines = P._lines(spark, folder)
+        want = [d for d in (brute_force_decode(r) for r in lines.collect()) if d is not None]
+        got = [tuple(r) for r in P.decode_container_lines_job(spark, folder).collect()]
+        assert sorted(got, key=null_safe) == sorted(want, key=null_safe)
+
+
+def null_safe(row):
+    return tuple((v is None, "" if v is None else str(v)) for v in row)
+
+
+JVM = re.compile(r"^\d+/\d+/\d+\s+\d+:\d+:\d+\s+([A-Z]+)\s", re.ASCII)
+PY = re.compile(r"\{[^{}]+:[^{}]+\}\s+([A-Z]+)\s*[-:]", re.ASCII)
+WORDS = ["CRITICAL", "FATAL", "ERROR", "WARNING", "WARN", "INFO", "DEBUG", "TRACE"]
+
+
+def as_text(v):
+    return v if isinstance(v, str) or v is None else json.dumps(v, separators=(",", ":"))
+
+
+def brute_force_level(message):
+    """Merge a JSON-object message and derive its level with plain Python."""
+    fields = None
+    body = message.strip(" \t\n\r\f\v") if message is not None else None
+    if body and body.startswith("{") and body.endswith("}"):
+        try:
+            obj = json.loads(body)
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict):
+            fields = {k: as_text(v) for k, v in obj.items()}
+    given = fields.get("level") if fields else None
+    text = fields.get("log") if fields is not None else message
+    found = given if given else None
+    if found is None and text is not None:
+        for pattern in (JVM, PY):
+            m = pattern.search(text)
+            if m:
+                found = m.group(1)
+                break
+    if found is None and text is not None:
+        for w in WORDS:
+            if re.search(rf"(?<![A-Za-z]){w}(?![A-Za-z])", text):
+                found = w
+                break
+    if found is None:
+        return None
+    up = "".join(chr(ord(c) - 32) if "a" <= c <= "z" else c for c in found)
+    return {"WARNING": "WARN", "FATAL": "ERROR", "CRITICAL": "ERROR"}.get(up, up)
+
+
+def test_level_matches_brute_force(spark, sf001, odd):
+    for folder in (sf001, odd):
+        decoded = I.decode_container_lines(P._lines(spark, folder))
+        rows = decoded.select("line", "message").collect()
+        want = sorted((r.line, brute_force_level(r.message)) for r in rows)
+        got = sorted((r.line, r.level) for r in P.log_level_job(spark, folder).collect())
+        assert got == want
