@@ -372,10 +372,13 @@ def with_series_name(vector: DataFrame, template: str, name: str = "name") -> Da
 
 
 def threshold_band(value: Column, steps: list[tuple[float, str]], base: str = "green") -> Column:
-    """The name of the highest step ``value`` reaches (``>=``), else ``base``."""
+    """The name of the highest step ``value`` reaches (``>=``), else ``base``.
+
+    Comparisons follow IEEE rules: NaN reaches no step (Spark itself would
+    order NaN above every number)."""
     out = F.lit(base)
     for bound, name in sorted(steps):
-        out = F.when(value >= F.lit(float(bound)), F.lit(name)).otherwise(out)
+        out = F.when(~F.isnan(value) & (value >= F.lit(float(bound))), F.lit(name)).otherwise(out)
     return out
 
 

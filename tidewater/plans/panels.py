@@ -79,7 +79,7 @@ def unhealthy_pods(samples: DataFrame, at: dt.datetime = AT, active_only: bool =
         samples, Grid.instant(at), "kube_pod_status_phase",
         [("phase", "=~", "Pending|Failed")], active_only,
     )
-    return out.withColumn("band", F.when(F.col("value") >= 1, "red").otherwise("green"))
+    return out.withColumn("band", _band(F.col("value"), RED_FROM_1))
 
 
 def cluster_cpu_pct(samples: DataFrame, at: dt.datetime = AT, window: dt.timedelta = WINDOW) -> DataFrame:
@@ -205,7 +205,7 @@ def scheduler_heartbeat(samples: DataFrame, at: dt.datetime = AT) -> DataFrame:
     g = Grid.instant(at)
     vec = V.or_default(V.instant_vector(V.select_series(samples, "airflow_scheduler_heartbeat"), g), g)
     return vec.select(
-        "eval_ts", "series", "value", F.when(F.col("value") >= 1, "green").otherwise("red").alias("band")
+        "eval_ts", "series", "value", V.threshold_band(F.col("value"), [(1, "green")], "red").alias("band")
     )
 
 
@@ -221,7 +221,7 @@ def runs_succeeded(samples: DataFrame, at: dt.datetime = AT) -> DataFrame:
 
 def runs_failed(samples: DataFrame, at: dt.datetime = AT) -> DataFrame:
     return _runs(samples, "airflow_dag_run_duration_failed_count", at).withColumn(
-        "band", F.when(F.col("value") >= 1, "red").otherwise("green")
+        "band", _band(F.col("value"), RED_FROM_1)
     )
 
 
@@ -310,7 +310,7 @@ def spark_pods_failed(samples: DataFrame, at: dt.datetime = AT, active_only: boo
         samples, Grid.instant(at), "kube_pod_status_phase",
         [("namespace", "=", "spark"), ("phase", "=", "Failed")], active_only,
     )
-    return out.withColumn("band", F.when(F.col("value") >= 1, "red").otherwise("green"))
+    return out.withColumn("band", _band(F.col("value"), RED_FROM_1))
 
 
 def autoscaling_by_role(samples: DataFrame, grid: Grid = RANGE) -> DataFrame:
