@@ -320,3 +320,10 @@ def test_level_matches_brute_force(spark, sf001, odd):
         want = sorted((r.line, brute_force_level(r.message)) for r in rows)
         got = sorted((r.line, r.level) for r in P.log_level_job(spark, folder).collect())
         assert got == want
+
+
+def test_rejoin_does_not_depend_on_bucket_width(spark, sf001):
+    decoded = I.decode_container_lines(P._lines(spark, sf001))
+    a = sorted(r.message for r in I.join_partial_lines(decoded).collect())
+    b = sorted(r.message for r in I.join_partial_lines(decoded, dt.timedelta(seconds=1)).collect())
+    assert a == b

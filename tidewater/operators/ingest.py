@@ -8,6 +8,7 @@ make label keys safe for the log index.  Each step is a DataFrame transform.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ from tidewater.functions.containers import (
 )
 from tidewater.functions.levels import log_level
 from tidewater.functions.maps import dedupe_entries, json_object_map, let
+from tidewater.functions.timefn import micros
 
 MAX_LINE_BYTES = 32768
 PARSER_ANNOTATION = "fluentbit.io/parser"
@@ -130,7 +132,7 @@ def _assembled(parts: DataFrame) -> DataFrame:
     )
 
 
-def join_partial_lines(decoded: DataFrame) -> DataFrame:
+def join_partial_lines(decoded: DataFrame, bucket: dt.timedelta = dt.timedelta(minutes=1)) -> DataFrame:
     """Rejoin messages the container runtime split, per file and stream.
 
     Output: ``path, stream, ts, time_text, message, n_fragments``.  An
@@ -145,14 +147,16 @@ def join_partial_lines(decoded: DataFrame) -> DataFrame:
     totals (few rows) give every piece its global record number, and just
     those boundary pieces are shuffled again to be merged.  One busy file
     therefore spreads over its minutes, and the second shuffle carries at
-    most two pieces per file and minute instead of every line.
+    most two pieces per file and minute instead of every line.  ``bucket``
+    sets that time slice: a smaller one bounds the largest sort for a very
+    busy file more tightly at the cost of more boundary pieces.
     """
     frags = (
         decoded.select("path", "stream", "ts", "time_text", "partial", "message", "line")
         .withColumn("us", F.unix_micros("ts"))
         .withColumn("ns", sub_micro_nanos(F.col("time_text")))
         .withColumn("tie", F.xxhash64("line"))
-        .withColumn("minute", F.floor(F.col("us") / F.lit(60_000_000)))
+        .withColumn("minute", F.floor(F.col("us") / F.lit(micros(bucket))))
         .withColumn("closes", F.coalesce((~F.col("partial")).cast("long"), F.lit(1)))
         .drop("line")
     )
