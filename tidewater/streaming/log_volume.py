@@ -30,29 +30,38 @@ def log_volume_counts(
     logs: DataFrame,
     interval: dt.timedelta = dt.timedelta(minutes=5),
     lateness: dt.timedelta = dt.timedelta(minutes=10),
+    field: str = "namespace_name",
 ) -> DataFrame:
-    """Streaming counts per (bucket, namespace) of stored log records.
+    """Streaming counts per (bucket, value of a pod field) of stored log
+    records, by default the namespace.
 
     Buckets are ``[start, start + interval)`` aligned to the epoch; records
-    without a namespace are left out.  The watermark bounds the state: a
+    without the field are left out.  The watermark bounds the state: a
     bucket's counter is dropped once event time passes its end by ``lateness``.
     """
-    ns = F.from_json(F.col("kubernetes"), "struct<namespace_name:string>")["namespace_name"]
+    name = term_column(field)
+    value = F.from_json(F.col("kubernetes"), f"struct<{field}:string>")[field]
     return (
-        logs.select("ts", ns.alias("namespace"))
-        .where(F.col("namespace").isNotNull())
+        logs.select("ts", value.alias(name))
+        .where(F.col(name).isNotNull())
         .withWatermark("ts", interval_text(lateness))
-        .groupBy(F.window("ts", interval_text(interval)).alias("w"), "namespace")
+        .groupBy(F.window("ts", interval_text(interval)).alias("w"), name)
         .agg(F.count(F.lit(1)).alias("doc_count"))
         .select(
             F.col("w.start").alias("bucket_start"),
             F.col("w.end").alias("bucket_end"),
-            "namespace",
+            name,
             "doc_count",
         )
     )
 
 
+def term_column(field: str) -> str:
+    """Output column of a pod field: ``namespace_name`` is ``namespace``,
+    ``pod_name`` is ``pod`` and ``container_name`` is ``container``."""
+    return field[: -len("_name")] if field.endswith("_name") else field
+
+
 def run_log_volume(
     logs: DataFrame,
     out: str,
@@ -61,16 +70,22 @@ def run_log_volume(
     lateness: dt.timedelta = dt.timedelta(minutes=10),
     trigger: str | None = "30 seconds",
     available_now: bool = False,
+    field: str = "namespace_name",
 ):
     """Start the counting stream, writing a changelog to ``out``."""
-    counts = log_volume_counts(logs, interval, lateness)
+    counts = log_volume_counts(logs, interval, lateness, field)
     writer = counts.writeStream.outputMode("update").foreachBatch(changelog_sink(out))
     return start(writer, checkpoint, trigger, available_now)
 
 
-def read_log_volume(spark: SparkSession, out: str) -> DataFrame:
-    """Current counts: the latest version of each (bucket, namespace)."""
-    return read_changelog(spark, out, SCHEMA, KEYS).select(*[f.name for f in SCHEMA.fields])
+def read_log_volume(spark: SparkSession, out: str, field: str = "namespace_name") -> DataFrame:
+    """Current counts: the latest version of each (bucket, term)."""
+    name = term_column(field)
+    schema = StructType([
+        StructField(name, StringType()) if f.name == "namespace" else f for f in SCHEMA.fields
+    ])
+    keys = ["bucket_start", name]
+    return read_changelog(spark, out, schema, keys).select(*[f.name for f in schema.fields])
 
 
 def stream_log_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
