@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, rows_of
-from tidewater.operators import ingest as I
 from tidewater.operators import vectors as V
 from tidewater.plans.log_pipeline import log_pipeline
 from tidewater.sources.tables import read_metric_samples_of, read_pod_meta, read_table
