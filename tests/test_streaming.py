@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -189,3 +190,36 @@ def test_counter_rate_survives_restart(spark, sf001, tmp_path):
     for a, b in zip(twice, once):
         assert a[:2] == b[:2]
         assert a[2] == b[2] if isinstance(b[2], str) else a[2] == pytest.approx(b[2], rel=1e-9)
+
+
+def log_rows(times, namespace="spark"):
+    import pyarrow as pa
+
+    k8s = json.dumps({"namespace_name": namespace, "pod_name": "p", "container_name": "c"})
+    return pa.table({
+        "record_id": [f"{namespace}-{i}-{t}" for i, t in enumerate(times)],
+        "ts": pa.array([T0 + dt.timedelta(minutes=t) for t in times], pa.timestamp("us", tz="UTC")),
+        "stream": ["stdout"] * len(times),
+        "log": ["x"] * len(times),
+        "level": ["INFO"] * len(times),
+        "kubernetes": [k8s] * len(times),
+        "fields": [None] * len(times),
+        "index_date": pa.array([T0.date()] * len(times), pa.date32()),
+    })
+
+
+def test_log_volume_counts_late_rows_within_allowance(spark, tmp_path):
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        LV.run_log_volume(table_stream(spark, src, "log_records"), out, ck, available_now=True).awaitTermination()
+
+    pq.write_table(log_rows([0, 7, 21]), os.path.join(src, "log_records.parquet"))
+    run()
+    # Late by 8 minutes (kept) and by 18 minutes (past the 10-minute allowance).
+    pq.write_table(log_rows([13, 3]), os.path.join(src, "log_records-2.parquet"))
+    run()
+    got = sorted((r.bucket_start.minute, r.doc_count) for r in LV.read_log_volume(spark, out).collect())
+    assert got == [(0, 1), (5, 1), (10, 1), (20, 1)]
