@@ -63,105 +63,40 @@ def decode_container_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) ->
     )
 
 
-def number_fragments(decoded: DataFrame) -> DataFrame:
-    """Decodable lines, each with the number of the record it belongs to.
-
-    This per-line form serves the stream, which must park the lines of runs
-    that are still open; ``join_partial_lines`` is the cheaper batch form.
-
-    Within (path, stream), in time order to the nanosecond, a run of partial
-    fragments plus the next final fragment is one record, so a fragment's
-    record number is the count of final fragments before it: a running count.
-    It is computed as a distributed prefix sum, so one busy file does not land
-    in one task: a window over (path, stream, minute) counts locally, and the
-    per-minute totals, which are few, give each minute's offset.
-    """
-    frags = (
-        decoded.where(F.col("stream").isNotNull())
-        .withColumn("us", F.unix_micros("ts"))
-        .withColumn("ns", sub_micro_nanos(F.col("time_text")))
-        .withColumn("tie", F.xxhash64("line"))
-        .withColumn("minute", F.floor(F.col("us") / F.lit(60_000_000)))
-        .withColumn("closes", (~F.col("partial")).cast("long"))
-    )
-    in_minute = Window.partitionBy("path", "stream", "minute").orderBy("us", "ns", "tie")
-    local = frags.withColumn(
-        "before", F.sum("closes").over(in_minute.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    per_minute = frags.groupBy("path", "stream", "minute").agg(F.sum("closes").alias("n_closes"))
-    offsets = per_minute.withColumn(
-        "offset",
-        F.sum("n_closes").over(
-            Window.partitionBy("path", "stream")
-            .orderBy("minute")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).drop("n_closes")
-    return local.join(offsets, ["path", "stream", "minute"]).withColumn(
-        "record", F.coalesce(F.col("offset"), F.lit(0)) + F.coalesce(F.col("before"), F.lit(0))
-    )
+FRAGMENT_DDL = (
+    "path string, stream string, ts timestamp, time_text string, "
+    "partial boolean, message string, tie bigint"
+)
+BUCKET = dt.timedelta(minutes=1)
 
 
-def assemble_records(numbered: DataFrame) -> DataFrame:
-    """One record per (path, stream, record number) of ``number_fragments``:
-    fragments joined in time order without a separator, timed by the first
-    fragment.  A group holds one run of fragments, bounded by the run."""
-    records = numbered.groupBy("path", "stream", "record").agg(
-        F.array_sort(
-            F.collect_list(F.struct("us", "ns", "tie", "ts", "time_text", "message"))
-        ).alias("parts")
+def fragments(decoded: DataFrame) -> DataFrame:
+    """Decoded lines reduced to what rejoining needs (``FRAGMENT_DDL``); the
+    hash of the raw line orders fragments that share a time, so the order is
+    the same on every run."""
+    return decoded.select(
+        "path", "stream", "ts", "time_text", "partial", "message", F.xxhash64("line").alias("tie")
     )
-    return _assembled(records)
 
 
-def undecodable_records(decoded: DataFrame) -> DataFrame:
-    """Lines in neither runtime format: each is a record of its own."""
-    return decoded.where(F.col("stream").isNull()).select(
-        "path", "stream", "ts", "time_text", "message", F.lit(1).alias("n_fragments")
-    )
+def number_pieces(frags: DataFrame, bucket: dt.timedelta = BUCKET) -> DataFrame:
+    """Fragments grouped into numbered pieces of records.
 
-
-def _assembled(parts: DataFrame) -> DataFrame:
-    return parts.select(
-        "path",
-        "stream",
-        F.element_at("parts", 1)["ts"].alias("ts"),
-        F.element_at("parts", 1)["time_text"].alias("time_text"),
-        F.array_join(F.transform("parts", lambda p: p["message"]), "").alias("message"),
-        F.size("parts").alias("n_fragments"),
-    )
-
-
-def join_partial_lines(decoded: DataFrame, bucket: dt.timedelta = dt.timedelta(minutes=1)) -> DataFrame:
-    """Rejoin messages the container runtime split, per file and stream.
-
-    Output: ``path, stream, ts, time_text, message, n_fragments``.  An
-    unclosed run at the end of a file is a record too, stack-trace lines are
-    not joined, and undecodable lines (NULL stream) are records of their own
-    because each counts as final.
-
-    Lines are shuffled once, by (path, stream, minute).  Inside a minute the
-    running count of final fragments splits the lines into pieces, which are
-    assembled where they are.  Only a piece that continues from the previous
-    minute or into the next one lacks a part of its record; per-minute
-    totals (few rows) give every piece its global record number, and just
-    those boundary pieces are shuffled again to be merged.  One busy file
-    therefore spreads over its minutes, and the second shuffle carries at
-    most two pieces per file and minute instead of every line.  ``bucket``
-    sets that time slice: a smaller one bounds the largest sort for a very
-    busy file more tightly at the cost of more boundary pieces.
+    Lines are shuffled once, by (path, stream, time slice).  Inside a slice
+    the running count of final fragments splits the lines into pieces; the
+    per-slice totals (few rows) give every piece its global record number
+    ``record`` and tell whether it is ``whole`` (a complete record) or part of
+    a record that crosses a slice.  Undecodable lines (NULL stream) count as
+    final, so each is a record of its own.
     """
-    frags = (
-        decoded.select("path", "stream", "ts", "time_text", "partial", "message", "line")
-        .withColumn("us", F.unix_micros("ts"))
+    keyed = (
+        frags.withColumn("us", F.unix_micros("ts"))
         .withColumn("ns", sub_micro_nanos(F.col("time_text")))
-        .withColumn("tie", F.xxhash64("line"))
         .withColumn("minute", F.floor(F.col("us") / F.lit(micros(bucket))))
         .withColumn("closes", F.coalesce((~F.col("partial")).cast("long"), F.lit(1)))
-        .drop("line")
     )
     in_minute = Window.partitionBy("path", "stream", "minute").orderBy("us", "ns", "tie")
-    local = frags.withColumn(
+    local = keyed.withColumn(
         "piece",
         F.coalesce(
             F.sum("closes").over(in_minute.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
@@ -169,24 +104,11 @@ def join_partial_lines(decoded: DataFrame, bucket: dt.timedelta = dt.timedelta(m
     )
     pieces = local.groupBy("path", "stream", "minute", "piece").agg(
         F.array_sort(
-            F.collect_list(F.struct("us", "ns", "tie", "ts", "time_text", "message"))
+            F.collect_list(F.struct("us", "ns", "tie", "ts", "time_text", "partial", "message"))
         ).alias("parts"),
         F.max("closes").alias("closed"),
     )
-    per_minute = pieces.groupBy("path", "stream", "minute").agg(
-        F.sum("closed").alias("n_closed"), F.max_by("closed", "piece").alias("last_closed")
-    )
-    over_minutes = Window.partitionBy("path", "stream").orderBy("minute")
-    minutes = per_minute.select(
-        "path",
-        "stream",
-        "minute",
-        F.coalesce(
-            F.sum("n_closed").over(over_minutes.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("offset"),
-        F.coalesce(F.lag("last_closed").over(over_minutes), F.lit(1)).alias("prev_closed"),
-    )
+    minutes = minute_offsets(pieces)
     # Undecodable lines have a NULL stream, so the keys compare NULL-safely.
     p, m = pieces.alias("p"), minutes.alias("m")
     same = (
@@ -194,7 +116,7 @@ def join_partial_lines(decoded: DataFrame, bucket: dt.timedelta = dt.timedelta(m
         & F.col("p.stream").eqNullSafe(F.col("m.stream"))
         & F.col("p.minute").eqNullSafe(F.col("m.minute"))
     )
-    numbered = (
+    return (
         p.join(m, same)
         .select("p.*", "m.offset", "m.prev_closed")
         .withColumn("record", F.col("offset") + F.col("piece"))
@@ -203,6 +125,33 @@ def join_partial_lines(decoded: DataFrame, bucket: dt.timedelta = dt.timedelta(m
             (F.col("closed") == 1) & ~((F.col("piece") == 0) & (F.col("prev_closed") == 0)),
         )
     )
+
+
+def minute_offsets(pieces: DataFrame) -> DataFrame:
+    """Per (path, stream, slice): final fragments in earlier slices
+    (``offset``) and whether the previous slice ended on a final fragment."""
+    per_minute = pieces.groupBy("path", "stream", "minute").agg(
+        F.sum("closed").alias("n_closed"), F.max_by("closed", "piece").alias("last_closed")
+    )
+    over_minutes = Window.partitionBy("path", "stream").orderBy("minute")
+    return per_minute.select(
+        "path",
+        "stream",
+        "minute",
+        F.coalesce(
+            F.sum("n_closed").over(over_minutes.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("offset"),
+        F.coalesce(F.lag("last_closed").over(over_minutes), F.lit(1)).alias("prev_closed"),
+        "n_closed",
+        "last_closed",
+    )
+
+
+def assemble_pieces(numbered: DataFrame) -> DataFrame:
+    """Records from numbered pieces: whole pieces are assembled where they
+    are; only pieces of records that cross a slice are shuffled, by record,
+    and merged."""
     whole = numbered.where(F.col("whole")).select("path", "stream", "parts")
     merged = (
         numbered.where(~F.col("whole"))
@@ -213,6 +162,36 @@ def join_partial_lines(decoded: DataFrame, bucket: dt.timedelta = dt.timedelta(m
     return _assembled(whole.unionByName(merged))
 
 
+def _assembled(parts: DataFrame) -> DataFrame:
+    return parts.select(
+        "path",
+        "stream",
+        F.element_at("parts", 1)["ts"].alias("ts"),
+        F.element_at("parts", 1)["time_text"].alias("time_text"),
+        F.array_join(F.transform("parts", lambda p: p["message"]), "").alias("message"),
+        F.size("parts").alias("n_fragments"),
+    )
+
+
+def join_partial_lines(decoded: DataFrame, bucket: dt.timedelta = BUCKET) -> DataFrame:
+    """Rejoin messages the container runtime split, per file and stream.
+
+    Within (path, stream), in time order to the nanosecond, a run of partial
+    fragments plus the next final fragment is one record; an unclosed run at
+    the end is a record too; stack-trace lines are not joined.  Output:
+    ``path, stream, ts, time_text, message, n_fragments``.
+
+    The record a fragment belongs to is the number of final fragments before
+    it, a running count computed as a distributed prefix sum (see
+    ``number_pieces``): one full shuffle by (path, stream, time slice), local
+    assembly, and a second shuffle of only the pieces that cross a slice.  A
+    busy file therefore spreads over its slices.  ``bucket`` sets the slice:
+    a smaller one bounds the largest sort for a very busy file more tightly
+    at the cost of more boundary pieces.
+    """
+    return assemble_pieces(number_pieces(fragments(decoded), bucket))
+
+
 def unique_pods(pods: DataFrame) -> DataFrame:
     """One row per (namespace, pod).  A pod recreated under the same name may
     appear twice; one row's maps are kept whole, chosen deterministically."""

@@ -1,10 +1,10 @@
 """Continuous container log ingest with checkpointed, exactly-once output.
 
 Each micro-batch runs the batch pipeline.  A message whose fragments straddle
-two micro-batches must not be cut in two, so lines of a run that is still
-open (no final fragment yet, and its newest fragment within ``flush_after`` of
-the batch's newest line) are parked in a pending folder keyed by batch id and
-put in front of the next batch.  Output goes to folders partitioned by
+two micro-batches must not be cut in two, so the decoded fragments of a run
+that is still open (no final fragment yet, and its newest fragment within
+``flush_after`` of the batch's newest line) are parked in a pending folder
+keyed by batch id and joined with the next batch's fragments.  Output goes to folders partitioned by
 ``log_date`` and ``batch_id`` with dynamic partition overwrite, so a replayed
 batch replaces exactly what it wrote before.
 """
@@ -23,7 +23,6 @@ from tidewater.sources.logs import with_log_date
 from tidewater.sources.tables import read_pod_meta
 from tidewater.streaming.common import start, table_stream
 
-LINES_DDL = "path string, modified_at timestamp, line string"
 RUN_KEYS = ["path", "stream", "record"]
 
 
@@ -39,38 +38,50 @@ def _write_records(joined: DataFrame, pods: DataFrame, dst: str, batch_id: int)
     )
 
 
+def open_runs(numbered: DataFrame) -> DataFrame:
+    """``path, stream, record`` of runs still waiting for their final
+    fragment: a (path, stream) whose newest piece has none.  Its record
+    number is the count of final fragments before it.  One partial aggregate
+    per file and stream."""
+    order = F.struct("minute", "piece")
+    tails = numbered.groupBy("path", "stream").agg(
+        F.sum("closed").alias("record"), F.max_by("closed", order).alias("tail_closed")
+    )
+    return tails.where(F.col("tail_closed") == 0).select(*RUN_KEYS)
+
+
 def ingest_batch_writer(
     spark: SparkSession, pods: DataFrame, dst: str, pending: str, flush_after: dt.timedelta
 ):
     """The ``foreachBatch`` function of the ingest stream."""
+    newest_of = F.element_at("parts", -1)["ts"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("path", "modified_at", "line")
+        frags = I.fragments(I.decode_container_lines(batch.select("path", "modified_at", "line")))
         if batch_id > 0:
-            parked = spark.read.schema(LINES_DDL).parquet(f"{pending}/batch_id={batch_id - 1}")
-            lines = lines.unionByName(parked)
-        decoded = I.decode_container_lines(lines).persist()
+            parked = spark.read.schema(I.FRAGMENT_DDL).parquet(f"{pending}/batch_id={batch_id - 1}")
+            frags = frags.unionByName(parked)
+        numbered = I.number_pieces(frags).persist()
         try:
-            numbered = I.number_fragments(decoded)
-            newest = decoded.agg(F.max("ts")).first()[0]
-            runs = numbered.groupBy(*RUN_KEYS).agg(
-                F.max("closes").alias("closed"), F.max("ts").alias("last_ts")
-            )
-            open_runs = runs.where(F.col("closed") == 0)
-            if newest is not None:
-                open_runs = open_runs.where(F.col("last_ts") > F.lit(newest - flush_after))
+            newest = numbered.agg(F.max(newest_of)).first()[0]
+            runs = open_runs(numbered)
+            if newest is None:
+                keep = runs.where(F.lit(False))
             else:
-                open_runs = open_runs.where(F.lit(False))
-            open_runs = open_runs.select(*RUN_KEYS)
-            parked_now = numbered.join(open_runs, RUN_KEYS, "left_semi")
-            parked_now.select("path", "modified_at", "line").write.mode("overwrite").parquet(
-                f"{pending}/batch_id={batch_id}"
+                last = numbered.join(runs, RUN_KEYS, "left_semi").groupBy(*RUN_KEYS).agg(
+                    F.max(newest_of).alias("last_ts")
+                )
+                keep = last.where(F.col("last_ts") > F.lit(newest - flush_after)).select(*RUN_KEYS)
+            held = numbered.join(keep, RUN_KEYS, "left_semi").select(
+                "path", "stream", F.explode("parts").alias("f")
             )
-            done = numbered.join(open_runs, RUN_KEYS, "left_anti")
-            joined = I.assemble_records(done).unionByName(I.undecodable_records(decoded))
-            _write_records(joined, pods, dst, batch_id)
+            held.select(
+                "path", "stream", "f.ts", "f.time_text", "f.partial", "f.message", "f.tie"
+            ).write.mode("overwrite").parquet(f"{pending}/batch_id={batch_id}")
+            done = numbered.join(keep, RUN_KEYS, "left_anti")
+            _write_records(I.assemble_pieces(done), pods, dst, batch_id)
         finally:
-            decoded.unpersist()
+            numbered.unpersist()
 
     return write
 
@@ -102,8 +113,8 @@ def flush_open_runs(spark: SparkSession, query, pods: DataFrame, dst: str, check
         return
     last = int(progress["batchId"])
     pending = f"{checkpoint.rstrip('/')}-pending"
-    parked = spark.read.schema(LINES_DDL).parquet(f"{pending}/batch_id={last}")
-    _write_records(I.join_partial_lines(I.decode_container_lines(parked)), pods, dst, last + 1)
+    parked = spark.read.schema(I.FRAGMENT_DDL).parquet(f"{pending}/batch_id={last}")
+    _write_records(I.assemble_pieces(I.number_pieces(parked)), pods, dst, last + 1)
 
 
 def read_ingested(spark: SparkSession, dst: str) -> DataFrame:
