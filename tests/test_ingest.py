@@ -233,10 +233,10 @@ def parse_rfc3339(text):
     return (base + dt.timedelta(microseconds=micros)).astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-def brute_force_decode(row):
+def brute_force_decode(row, skip_long=True):
     """Decode one raw line with plain Python, by the runtime formats' rules."""
     line = row.line
-    if len(line.encode()) > 32768:
+    if skip_long and len(line.encode()) > 32768:
         return None
     m = NAME.match(row.path)
     ident = m.groups()[:3] if m else (None, None, None)
@@ -327,3 +327,22 @@ def test_rejoin_does_not_depend_on_bucket_width(spark, sf001):
     a = sorted(r.message for r in I.join_partial_lines(decoded).collect())
     b = sorted(r.message for r in I.join_partial_lines(decoded, dt.timedelta(seconds=1)).collect())
     assert a == b
+
+
+def test_ingest_health_matches_brute_force(spark, sf001, odd):
+    for folder in (sf001, odd):
+        lines = P._lines(spark, folder)
+        want = defaultdict(lambda: [0, 0, 0, 0])
+        for r in lines.collect():
+            d = brute_force_decode(r, skip_long=False)
+            long = len(r.line.encode()) > 32768
+            key = (d[1], d[2], d[4].date())
+            want[key][0] += 1
+            want[key][1] += long
+            want[key][2] += (not long) and d[6] is None
+            want[key][3] += (not long) and d[7]
+        got = {
+            (r.namespace_name, r.pod_name, r.day): [r.lines, r.skipped_long, r.undecodable, r.partial_fragments]
+            for r in P.log_ingest_health_job(spark, folder).collect()
+        }
+        assert got == dict(want)

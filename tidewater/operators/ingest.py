@@ -63,6 +63,29 @@ def decode_container_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) ->
     )
 
 
+def log_ingest_health(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFrame:
+    """Per pod and UTC day: raw lines, lines skipped as longer than
+    ``max_bytes``, lines in neither runtime format, and partial fragments
+    that rejoining will merge.  The day is that of the line's own time, or of
+    the file's modification time when the line carries none.  One partial
+    aggregate per pod and day, so a busy pod costs no extra shuffle."""
+    staged = with_pod_identity(lines)
+    for name, col in runtime_fields(F.col("line")).items():
+        staged = staged.withColumn(name, col)
+    d = decoded_parts(F.col("line"), F.col("modified_at"), F.col("_docker"), F.col("_cri"))
+    long = F.octet_length("line") > max_bytes
+    return (
+        staged.select("namespace_name", "pod_name", long.alias("long"), d.alias("d"))
+        .groupBy("namespace_name", "pod_name", F.to_date("d.ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if("long").alias("skipped_long"),
+            F.count_if(~F.col("long") & F.col("d.stream").isNull()).alias("undecodable"),
+            F.count_if(~F.col("long") & F.col("d.partial")).alias("partial_fragments"),
+        )
+    )
+
+
 FRAGMENT_DDL = (
     "path string, stream string, ts timestamp, time_text string, "
     "partial boolean, message string, tie bigint"

@@ -127,6 +127,10 @@ def replace_key_dots_job(spark, tables_dir):
     )
 
 
+def log_ingest_health_job(spark, tables_dir):
+    return I.log_ingest_health(_lines(spark, tables_dir))
+
+
 def log_ingest_job(spark, tables_dir):
     """Ingest all container lines into a new daily-partitioned folder under
     the shared root and return the records written."""
