@@ -223,3 +223,28 @@ def test_log_volume_counts_late_rows_within_allowance(spark, tmp_path):
     run()
     got = sorted((r.bucket_start.minute, r.doc_count) for r in LV.read_log_volume(spark, out).collect())
     assert got == [(0, 1), (5, 1), (10, 1), (20, 1)]
+
+
+def test_ingest_stream_from_log_files(spark, sf001, tmp_path):
+    from tidewater.sources.logs import read_container_logs
+
+    # Write the table's lines back out as container log files, one per path.
+    folder = tmp_path / "containers"
+    folder.mkdir()
+    by_path = {}
+    for r in read_table(spark, sf001, "container_lines").collect():
+        if "\n" not in r.line and "\r" not in r.line:
+            by_path.setdefault(r.path.rsplit("/", 1)[-1], []).append(r.line)
+    for name, lines in by_path.items():
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    pods = read_pod_meta(spark, sf001)
+    dst, ck = str(tmp_path / "logs"), str(tmp_path / "ck")
+    stream = read_container_logs(spark, str(folder), streaming=True)
+    q = LI.run_log_ingest(spark, stream, pods, dst, ck, available_now=True)
+    q.awaitTermination()
+    LI.flush_open_runs(spark, q, pods, dst, ck)
+    got = LI.read_ingested(spark, dst)
+    want = log_pipeline(read_container_logs(spark, str(folder)), pods)
+    cols = ["ts", "stream", "log", "level"]
+    assert got.count() == want.count() > 0
+    assert sorted(rows_of(got.select(cols)), key=null_safe) == sorted(rows_of(want.select(cols)), key=null_safe)
