@@ -277,19 +277,31 @@ def scalar_arithmetic(vector: DataFrame, op: str, scalar: float, scalar_left: bo
     return vector.withColumn("value", ops[op])
 
 
+def fill_missing(vector: DataFrame, filler: DataFrame, keys: list[str]) -> DataFrame:
+    """``vector`` plus the ``filler`` rows whose ``keys`` it lacks.
+
+    One union and one aggregation on ``keys`` that prefers the vector's row:
+    the vector is evaluated once, so its upstream shuffle is read once,
+    instead of once to find the gaps and again for the union.
+    """
+    values = [c for c in vector.columns if c not in keys]
+    both = vector.withColumn("_real", F.lit(1)).unionByName(
+        filler.withColumn("_real", F.lit(0)), allowMissingColumns=True
+    )
+    picked = both.groupBy(*keys).agg(F.max_by(F.struct(*values), "_real").alias("_v"))
+    return picked.select(*[F.col(f"_v.{c}").alias(c) if c in values else F.col(c) for c in vector.columns])
+
+
 def or_default(vector: DataFrame, grid: Grid, value: float = 0.0) -> DataFrame:
     """``vector or vector(value)``: at each step without an unlabelled row, add
     one.  Labelled rows never stop the default from being added."""
-    spark = vector.sparkSession
-    present = vector.where(F.col("series") == NO_LABELS).select("eval_ts")
-    missing = grid.frame(spark).join(present, "eval_ts", "left_anti")
-    filler = missing.select(
+    filler = grid.frame(vector.sparkSession).select(
         F.lit(NO_LABELS).alias("series"),
         F.create_map().cast("map<string,string>").alias("labels"),
         "eval_ts",
         F.lit(float(value)).alias("value"),
     )
-    return vector.unionByName(filler, allowMissingColumns=True)
+    return fill_missing(vector, filler, ["eval_ts", "series"])
 
 
 def quantile_of_buckets(buckets: Column, q: float) -> Column:

@@ -237,9 +237,8 @@ def task_duration_quantiles(
     rates = V.counter_rate(V.select_series(samples, "airflow_task_duration_bucket"), grid, window)
     found = V.histogram_quantile(rates, list(quantiles))
     q = F.explode(F.array(*[F.lit(float(x)) for x in quantiles])).alias("quantile")
-    wanted = grid.frame(samples.sparkSession).select("eval_ts", q)
-    zero = wanted.join(found, ["eval_ts", "quantile"], "left_anti").withColumn("value", F.lit(0.0))
-    return found.unionByName(zero)
+    zero = grid.frame(samples.sparkSession).select("eval_ts", q, F.lit(0.0).alias("value"))
+    return V.fill_missing(found, zero, ["eval_ts", "quantile"])
 
 
 def log_ingest_rate_by_series(samples: DataFrame, grid: Grid = RANGE, window: dt.timedelta = WINDOW):
