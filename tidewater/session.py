@@ -27,8 +27,12 @@ def shared_root(spark: SparkSession) -> str:
     folder, which is then recorded as the session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            # Set at runtime rather than at start-up: let checkpoint() use it too.
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
