@@ -1,6 +1,8 @@
+import bisect
 import datetime as dt
 import json
 import os
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -248,3 +250,85 @@ def test_ingest_stream_from_log_files(spark, sf001, tmp_path):
     cols = ["ts", "stream", "log", "level"]
     assert got.count() == want.count() > 0
     assert sorted(rows_of(got.select(cols)), key=null_safe) == sorted(rows_of(want.select(cols)), key=null_safe)
+
+
+def simulate_digests(rows, wait=30_000_000, interval=300_000_000, repeat=43_200_000_000):
+    """Whole-table digests per group from per-alert timelines: the state of
+    an alert at ``t`` is the status of its latest change at or before ``t``."""
+    end = max(r[0] for r in rows)
+    groups = defaultdict(list)
+    for ts, alert, name, ns, status in rows:
+        groups[(name, ns)].append((ts, alert, status))
+    out = []
+    for (name, ns), changes in groups.items():
+        changes.sort()
+        timeline = defaultdict(list)
+        for ts, alert, status in changes:
+            timeline[alert].append((ts, status))
+
+        def state(alert, t):
+            i = bisect.bisect_right([c[0] for c in timeline[alert]], t) - 1
+            return timeline[alert][i][1] if i >= 0 else None
+
+        def transitions(lo, hi):
+            """Alerts that fired / resolved in (lo, hi]: a change whose status
+            differs from the alert's state just before it."""
+            fired, resolved = set(), set()
+            for alert, tl in timeline.items():
+                for i, (ts, status) in enumerate(tl):
+                    if lo < ts <= hi:
+                        before = tl[i - 1][1] if i else None
+                        if status == "firing" and before != "firing":
+                            fired.add(alert)
+                        if status == "resolved" and before == "firing":
+                            resolved.add(alert)
+            return fired, resolved
+
+        last_digest, closed_at = None, -1
+        while True:
+            opening = [
+                ts for ts, alert, status in changes
+                if ts > closed_at and status == "firing" and state_before(timeline[alert], ts) != "firing"
+            ]
+            if not opening:
+                break
+            check = opening[0] + wait
+            since = last_digest if last_digest is not None else closed_at
+            while check <= end:
+                fired, resolved = transitions(since, check)
+                firing = [a for a in timeline if state(a, check) == "firing"]
+                due = last_digest is not None and check - last_digest >= repeat
+                if fired or resolved or due:
+                    done = [a for a in resolved if state(a, check) == "resolved"]
+                    out.append((name, ns, check, len(firing), len(done)))
+                    last_digest, since = check, check
+                if not firing:
+                    break
+                check += interval
+            if check > end:
+                break
+            closed_at = check
+    return out
+
+
+def state_before(tl, ts):
+    earlier = [s for t, s in tl if t < ts]
+    return earlier[-1] if earlier else None
+
+
+def test_alert_digests_match_simulation(spark, sf001, odd):
+    for folder in (sf001, odd):
+        raw = read_table(spark, folder, "alert_changes").collect()
+        rows = [(us_of(r.ts), r.alert_id, r.alertname, r.namespace, r.status) for r in raw]
+        want = sorted(simulate_digests(rows), key=null_safe)
+        got = sorted(
+            ((r.alertname, r.namespace, us_of(r.digest_ts), r.firing_count, r.resolved_count)
+             for r in A.group_alerts_job(spark, folder).collect()),
+            key=null_safe,
+        )
+        assert got == want
+
+
+def us_of(ts):
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (ts.replace(tzinfo=dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1)
