@@ -433,7 +433,7 @@ def _samples_for(spark: SparkSession, tables_dir: str, panels) -> DataFrame:
     return V.with_series(read_metric_samples_of(spark, tables_dir, names))
 
 
-def as_job(panel):
+def panel_runner(panel):
     """Wrap a panel as ``(spark, tables_dir) -> DataFrame`` with its defaults;
     only the panel's metrics are read."""
 
@@ -445,35 +445,35 @@ def as_job(panel):
     return job
 
 
-total_nodes_job = as_job(total_nodes)
-spot_nodes_job = as_job(spot_nodes)
-on_demand_nodes_job = as_job(on_demand_nodes)
-unhealthy_pods_job = as_job(unhealthy_pods)
-cluster_cpu_pct_job = as_job(cluster_cpu_pct)
-cluster_memory_pct_job = as_job(cluster_memory_pct)
-nodes_by_role_job = as_job(nodes_by_role)
-running_pods_by_namespace_job = as_job(running_pods_by_namespace)
-node_cpu_usage_job = as_job(node_cpu_usage)
-node_memory_used_job = as_job(node_memory_used)
-node_disk_iops_job = as_job(node_disk_iops)
-node_network_rate_job = as_job(node_network_rate)
-volume_usage_pct_job = as_job(volume_usage_pct)
-pod_restarts_job = as_job(pod_restarts)
-scheduler_heartbeat_job = as_job(scheduler_heartbeat)
-runs_succeeded_job = as_job(runs_succeeded)
-runs_failed_job = as_job(runs_failed)
-log_ingest_rate_job = as_job(log_ingest_rate)
-task_duration_quantiles_job = as_job(task_duration_quantiles)
-log_ingest_rate_by_series_job = as_job(log_ingest_rate_by_series)
-log_drop_and_retry_rate_job = as_job(log_drop_and_retry_rate)
-running_and_queued_tasks_job = as_job(running_and_queued_tasks)
-active_spark_pods_job = as_job(active_spark_pods)
-executor_nodes_job = as_job(executor_nodes)
-spark_pods_succeeded_job = as_job(spark_pods_succeeded)
-spark_pods_failed_job = as_job(spark_pods_failed)
-autoscaling_by_role_job = as_job(autoscaling_by_role)
-spark_pods_over_time_job = as_job(spark_pods_over_time)
-executor_nodes_over_time_job = as_job(executor_nodes_over_time)
+total_nodes_job = panel_runner(total_nodes)
+spot_nodes_job = panel_runner(spot_nodes)
+on_demand_nodes_job = panel_runner(on_demand_nodes)
+unhealthy_pods_job = panel_runner(unhealthy_pods)
+cluster_cpu_pct_job = panel_runner(cluster_cpu_pct)
+cluster_memory_pct_job = panel_runner(cluster_memory_pct)
+nodes_by_role_job = panel_runner(nodes_by_role)
+running_pods_by_namespace_job = panel_runner(running_pods_by_namespace)
+node_cpu_usage_job = panel_runner(node_cpu_usage)
+node_memory_used_job = panel_runner(node_memory_used)
+node_disk_iops_job = panel_runner(node_disk_iops)
+node_network_rate_job = panel_runner(node_network_rate)
+volume_usage_pct_job = panel_runner(volume_usage_pct)
+pod_restarts_job = panel_runner(pod_restarts)
+scheduler_heartbeat_job = panel_runner(scheduler_heartbeat)
+runs_succeeded_job = panel_runner(runs_succeeded)
+runs_failed_job = panel_runner(runs_failed)
+log_ingest_rate_job = panel_runner(log_ingest_rate)
+task_duration_quantiles_job = panel_runner(task_duration_quantiles)
+log_ingest_rate_by_series_job = panel_runner(log_ingest_rate_by_series)
+log_drop_and_retry_rate_job = panel_runner(log_drop_and_retry_rate)
+running_and_queued_tasks_job = panel_runner(running_and_queued_tasks)
+active_spark_pods_job = panel_runner(active_spark_pods)
+executor_nodes_job = panel_runner(executor_nodes)
+spark_pods_succeeded_job = panel_runner(spark_pods_succeeded)
+spark_pods_failed_job = panel_runner(spark_pods_failed)
+autoscaling_by_role_job = panel_runner(autoscaling_by_role)
+spark_pods_over_time_job = panel_runner(spark_pods_over_time)
+executor_nodes_over_time_job = panel_runner(executor_nodes_over_time)
 
 
 def dashboard_samples(samples: DataFrame, grid: Grid = RANGE) -> DataFrame:
