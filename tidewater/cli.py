@@ -1,6 +1,6 @@
 """Run one job over a table folder and write its result, for spark-submit.
 
-    spark-submit --py-files tidewater.zip -m tidewater.cli hourly_aggregation \\
+    spark-submit --py-files tidewater.zip tidewater/cli.py hourly_aggregation \\
         --tables s3a://bucket/tables --out s3a://bucket/reports/hourly
 
 ``--list`` prints the job names.  Jobs are the ``<name>_job`` functions of the
