@@ -83,3 +83,22 @@ def test_daily_partitions_prune(spark, sf001, tmp_path):
 def test_arrival_lag_matches_duckdb(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same(L.log_arrival_lag_job(spark, folder), duck(folder), L.LOG_ARRIVAL_LAG_SQL)
+
+
+def test_namespace_match_is_exact(spark):
+    # Records made up for the test.
+    k8s = "struct<namespace_name:string,pod_name:string,container_name:string,labels:map<string,string>,annotations:map<string,string>>"
+    rows = [
+        ("a", "spark", "ERROR"),
+        ("b", "spark-operator", "ERROR"),
+        ("c", "Spark", "WARN"),
+        ("d", None, "ERROR"),
+    ]
+    logs = spark.createDataFrame(
+        [(rid, dt.datetime(2026, 3, 2), "stdout", "x", lvl, (ns, "p", "c", {"spark-role": "driver"}, {}), None)
+         for rid, ns, lvl in rows],
+        f"record_id string, ts timestamp, stream string, log string, level string, kubernetes {k8s}, fields map<string,string>",
+    )
+    assert [r.record_id for r in L.spark_job_logs(logs).collect()] == ["a"]
+    assert [r.record_id for r in L.spark_errors(logs).collect()] == ["a"]
+    assert sorted(r.record_id for r in L.platform_errors(logs).collect()) == ["a", "b", "c", "d"]
