@@ -102,3 +102,15 @@ def test_namespace_match_is_exact(spark):
     assert [r.record_id for r in L.spark_job_logs(logs).collect()] == ["a"]
     assert [r.record_id for r in L.spark_errors(logs).collect()] == ["a"]
     assert sorted(r.record_id for r in L.platform_errors(logs).collect()) == ["a", "b", "c", "d"]
+
+
+def test_partitioned_read_with_one_bound(spark, sf001, tmp_path):
+    logs = read_log_records(spark, sf001)
+    out = str(tmp_path / "daily")
+    L.daily_log_partitions(spark, logs, out)
+    cut = utc("2026-03-05T12:00:00Z")
+    after = L.read_logs(spark, out, start=cut)
+    before = L.read_logs(spark, out, end=cut)
+    assert after.count() == logs.where(F.col("ts") >= F.lit(cut)).count()
+    assert before.count() == logs.where(F.col("ts") <= F.lit(cut)).count()
+    assert L.read_logs(spark, out).count() == logs.count()
