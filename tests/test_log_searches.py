@@ -114,3 +114,13 @@ def test_partitioned_read_with_one_bound(spark, sf001, tmp_path):
     assert after.count() == logs.where(F.col("ts") >= F.lit(cut)).count()
     assert before.count() == logs.where(F.col("ts") <= F.lit(cut)).count()
     assert L.read_logs(spark, out).count() == logs.count()
+
+
+def test_report_picks_one_dashboard(spark, sf001):
+    logs = read_log_records(spark, sf001)
+    now, span = utc("2026-03-06T00:00:00Z"), dt.timedelta(days=1)
+    report = L.log_report(logs, "spark", now=now, lookback=span, materialize=False)
+    assert list(report) == ["spark"]
+    assert set(report["spark"]) == {"spark_level_breakdown", "spark_job_logs", "spark_errors"}
+    want = L.spark_errors(L.log_time_slice(logs, now, span)).count()
+    assert report["spark"]["spark_errors"].count() == want
