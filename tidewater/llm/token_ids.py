@@ -41,12 +41,16 @@ def encoder(path: str) -> Encoder:
 class Encoder:
     """Encodes blocks of texts; remembers up to ``remembered`` pieces."""
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
+        # Byte-level vocabularies write one character for each byte of a token.
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.id_bytes[list(vocabulary.values())] = [len(x) for x in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
@@ -55,17 +59,38 @@ class Encoder:
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
 
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), self.ids.dtype, int(sizes.sum()))
-        places = len(self.ids) + np.cumsum(sizes) - sizes
-        keys = np.concatenate((self.keys, keys))
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.places = np.concatenate((self.places, places))[order]
-        self.sizes = np.concatenate((self.sizes, sizes))[order]
-        self.ids = np.concatenate((self.ids, flat))
+    def _encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the given pieces and each one's number of ids.
+
+        Pieces that start with white space and end firmly are encoded as one
+        running text; the bytes that each id stands for tell where they end.
+        """
+        raw = data.tobytes()
+        spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
+        last = data[ends - 1]
+        joined = tb.IS_SPACE[data[starts]] & (last > 32) & (last < 127) & (last != ord("|"))
+        alone = np.flatnonzero(~joined)
+        text = b"".join(raw[a:b] for (a, b), ok in zip(spans, joined.tolist(), strict=True) if ok).decode()
+        run = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.ids.dtype)
+        encoded = self.tokenizer.encode_batch_fast([raw[slice(*spans[i])].decode() for i in alone], add_special_tokens=False)
+        sizes = np.zeros(len(starts), np.int64)
+        sizes[alone] = [len(x.ids) for x in encoded]
+        piece_ends = np.cumsum((ends - starts)[joined])
+        until = np.searchsorted(np.cumsum(self.id_bytes[run]), piece_ends, "left") + 1
+        sizes[joined] = np.diff(until, prepend=0)
+        ids = np.zeros(int(sizes.sum()), self.ids.dtype)
+        of_run = np.repeat(joined, sizes)
+        ids[of_run] = run
+        ids[~of_run] = [i for x in encoded for i in x.ids]
+        return ids, sizes
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        ids, sizes = self._encode_pieces(data, starts, ends)
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.places = np.insert(self.places, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate((self.ids, ids))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents of a block, one after the other, and each document's number of ids."""
@@ -86,12 +111,10 @@ class Encoder:
         distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.keys) > self.remembered:
             self._forget()
-        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        near = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
+        new = self.keys[near] != distinct if len(self.keys) else np.ones(len(distinct), bool)
         if new.any():
-            raw = data.tobytes()
-            at = first[new]
-            pieces = [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-            self._learn(distinct[new], pieces)
+            self._learn(distinct[new], data, starts[first[new]], ends[first[new]])
         known = np.searchsorted(self.keys, distinct)[which]
         sizes, places = self.sizes[known], self.places[known]
         ends_at = np.cumsum(sizes)
