@@ -192,7 +192,7 @@ def mix_documents(
     runs = runs.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("runs").alias("_runs"))
     single = docs.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"])
     joined = single.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    joined = joined.drop("_id", "_hash", "_text_hash")
+    joined, names = joined.drop("_id", "_hash", "_text_hash"), docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tb.text_blocks(batches):
@@ -215,8 +215,8 @@ def mix_documents(
                             texts.append(raw[bounds[open_[0]] : bounds[open_[1]]].decode())
                         open_ = [r["from_word"], r["to_word"]] if inside else None
             out = rows.take(pa.array(source_row, pa.int64()))
-            columns = [pa.array(texts, pa.string()) if c == "text" else out.column(c) for c in docs.columns]
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            columns = [pa.array(texts, pa.string()) if c == "text" else out.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return joined.mapInArrow(run, docs.schema)
 
