@@ -32,6 +32,7 @@ PATTERNS = {
 #: A character without which a kind cannot occur.
 MARKS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = (*PATTERNS, "term")
+_SPANS = "array<struct<start:int,end:int,value:string,left:string,right:string>>"
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD = r"[\p{L}\p{N}]++(?:['_-][\p{L}\p{N}]++)*+"
 
@@ -44,16 +45,19 @@ SUPPORT = 3
 
 
 def pattern_spans(text: Column, pattern: str) -> Column:
-    """``start``, ``end`` (code points, end exclusive) and ``value`` of every match."""
+    """``start``, ``end`` (code points, end exclusive), ``value`` and the text on
+    both sides of every match, up to ``CONTEXT`` characters or the next match."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The parts between matches give the positions.
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    gaps = F.split(text, pattern, -1)
+    steps = F.arrays_zip(gaps.alias("gap"), values.alias("value"), F.slice(gaps, 2, F.size(values)).alias("next"))
+    empty = F.array().cast(_SPANS)
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
+        left, right = F.substring(x["gap"], -CONTEXT, CONTEXT), F.substring(x["next"], 1, CONTEXT)
+        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), left.alias("left"), right.alias("right"))
         return F.when(x["value"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
         )
@@ -84,45 +88,33 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _kind_spans(text: Column, kind: str) -> Column:
+    """Valid matches of one pattern, ordered by start and kind."""
+    spans = F.filter(pattern_spans(text, PATTERNS[kind]), lambda x: _valid(kind, x["value"]))
+    spans = F.when(text.contains(MARKS[kind]), spans).otherwise(F.array().cast(_SPANS))
+    number = F.lit(KINDS.index(kind)).alias("kind")
+    return F.transform(spans, lambda x: F.struct(x["start"], number, x["end"], x["value"], x["left"], x["right"]))
+
+
 def find_values(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and the pattern findings ``found`` of every row,
     each with its kind, place, value and the text on both sides."""
     text = F.coalesce("text", F.lit(""))
-    kinds = []
-    for order, (kind, pattern) in enumerate(PATTERNS.items()):
-        spans = F.filter(pattern_spans(text, pattern), lambda x, kind=kind: _valid(kind, x["value"]))
-        spans = F.when(text.contains(MARKS[kind]), spans).otherwise(F.filter(spans, lambda x: F.lit(False)))
-        kinds.append(F.transform(spans, lambda x, order=order: F.struct(x["start"], F.lit(order).alias("kind"), x["end"], x["value"])))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"), F.array_sort(F.concat(*kinds)).alias("spans"))
-    from_ = lambda x: F.greatest(x["start"] - CONTEXT, F.lit(0))
-    found = F.transform(
-        "spans",
-        lambda x: F.struct(
-            x["start"],
-            x["kind"],
-            x["end"],
-            x["value"],
-            from_(x).alias("left_at"),
-            F.substring("text", from_(x) + 1, x["start"] - from_(x)).alias("left"),
-            F.substring("text", x["end"] + 1, F.lit(CONTEXT)).alias("right"),
-        ),
-    )
-    return rows.select("doc_id", "text_hash", found.alias("found"))
+    kinds = [_kind_spans(text, kind) for kind in PATTERNS]
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.array_sort(F.concat(*kinds)).alias("found"))
 
 
 def context_words(values: DataFrame) -> DataFrame:
-    """Whole words beside each value that lie in no finding themselves."""
-    one = values.select("doc_id", "text_hash", "found", F.explode("found").alias("x"))
+    """Whole words beside each value, with their places."""
+    one = values.select("doc_id", "text_hash", F.explode("found").alias("x"))
     sides = []
-    for side, at in (("left", F.col("x.left_at")), ("right", F.col("x.end"))):
+    for side, at in (("left", F.col("x.start") - F.length("x.left")), ("right", F.col("x.end"))):
         words = one.withColumn("w", F.explode(pattern_spans(F.col(f"x.{side}"), WORD)))
         # a word at the outer edge may be cut off, one at the inner edge belongs to the value
         whole = (F.col("w.start") > 0) & (F.col("w.end") < F.length(f"x.{side}"))
         place = F.struct((at + F.col("w.start")).alias("start"), (at + F.col("w.end")).alias("end"))
         sides.append(words.where(whole).withColumn("place", place))
-    words = reduce(DataFrame.unionByName, sides)
-    apart = ~F.exists("found", lambda y: (y["start"] < F.col("place.end")) & (F.col("place.start") < y["end"]))
-    return words.where(apart).select(
+    return reduce(DataFrame.unionByName, sides).select(
         "doc_id",
         "text_hash",
         F.lower("x.value").alias("value"),
