@@ -87,7 +87,7 @@ def plan_sources(sized: DataFrame, weights: tuple[int, ...], max_passes: int) ->
     plan = pd.DataFrame({"number": range(len(rows)), "source": [r["source"] for r in rows]})
     plan["source_size"] = [r["size"] for r in rows]
     plan["target"] = share_targets([r["size"] for r in rows], weights, max_passes)
-    plan["buckets"] = [r["docs"] // 20_000 + 1 for r in rows]
+    plan["buckets"] = [r["docs"] // 1_000 + 1 for r in rows]
     plan["block_words"] = np.clip(plan.source_size // BLOCKS_AT_LEAST, 1, BLOCK_WORDS)
     plan["blocks"] = -(-plan.source_size // plan.block_words)
     passes = plan.target / plan.source_size.where(plan.source_size > 0, 1)
