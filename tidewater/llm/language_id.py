@@ -129,7 +129,7 @@ def _feature_rows(sample: DataFrame) -> DataFrame:
                 x.append((found / max(found.sum(), 1) * SCALE).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([rows.column("lang"), pa.array(x, pa.binary())], names=["lang", "features"])
 
-    return sample.select("lang", "text").mapInArrow(run, "lang string, features binary")
+    return tb.map_texts(sample.select("lang", "text"), run, "lang string, features binary")
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 200) -> LanguageModel:
@@ -188,7 +188,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             columns = [*(rows.column(c) for c in names), pa.array(labels[found], pa.string()), pa.array(score)]
             yield pa.RecordBatch.from_arrays(columns, names=[*names, "lang_pred", "score"])
 
-    return docs.mapInArrow(run, schema)
+    return tb.map_texts(docs, run, schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -165,7 +165,7 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.5, short_words: int = 2, wi
                 columns.append(clean.cast(pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return tb.map_texts(docs.select("doc_id", "text"), run, schema)
 
 
 def line_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

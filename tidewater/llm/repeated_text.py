@@ -124,7 +124,7 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return _keyed(docs).mapInArrow(run, schema)
+    return tb.map_texts(_keyed(docs), run, schema)
 
 
 def region_texts(docs: DataFrame, regions: DataFrame, length: int) -> DataFrame:
@@ -150,7 +150,7 @@ def region_texts(docs: DataFrame, regions: DataFrame, length: int) -> DataFrame:
             columns = [keys.column("doc_id"), keys.column("version"), found.field("gram"), found.field("start"), pa.array(cut, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return joined.mapInArrow(run, schema)
+    return tb.map_texts(joined, run, schema)
 
 
 def later_strings(texts: DataFrame, length: int) -> DataFrame:
@@ -197,7 +197,7 @@ def later_strings(texts: DataFrame, length: int) -> DataFrame:
             yield judge(pa.Table.from_batches(kept))
 
     ordered = texts.repartition("gram").sortWithinPartitions("gram", "doc_id", "version", "start")
-    return ordered.mapInArrow(run, schema)
+    return tb.map_texts(ordered, run, schema)
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -260,7 +260,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
             ]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())][: len(schema)], names=schema.names)
 
-    return joined.select("doc_id", "text", "cuts").mapInArrow(run, schema)
+    return tb.map_texts(joined.select("doc_id", "text", "cuts"), run, schema)
 
 
 def repeated_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,7 +127,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
             columns = [rows.column("doc_id").take(pa.array(document)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return tb.map_texts(docs.select("doc_id", "text"), run, schema)
 
 
 def pack_documents(

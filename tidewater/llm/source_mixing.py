@@ -74,7 +74,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             sizes = np.bincount(tb.document_of(offsets, starts), minlength=len(rows)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in schema.names[:3]), pa.array(sizes)], names=schema.names)
 
-    return keyed.mapInArrow(run, schema)
+    return tb.map_texts(keyed, run, schema)
 
 
 def plan_sources(sized: DataFrame, weights: tuple[int, ...], max_passes: int) -> pd.DataFrame:
@@ -218,7 +218,7 @@ def mix_documents(
             columns = [pa.array(texts, pa.string()) if c == "text" else out.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return joined.mapInArrow(run, docs.schema)
+    return tb.map_texts(joined, run, docs.schema)
 
 
 def source_mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,16 @@ A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 20
+ROWS_PER_BATCH = 1000
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -25,6 +28,13 @@ _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint6
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def map_texts(rows: DataFrame, run: Callable, schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts: the default batch of 10,000 rows
+    would keep tens of megabytes of text several times in memory."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    return rows.mapInArrow(run, schema)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

@@ -128,7 +128,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    ordered.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
+    tb.map_texts(ordered, run, schema).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
@@ -156,7 +156,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 columns = [row.column("doc_ids").flatten(), same("part"), same("shard"), pa.array(bounds[:-1]), pa.array(sizes), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    documents = stored.select("part", "shard", "doc_ids", "sizes", "codes").mapInArrow(run, schema)
+    documents = tb.map_texts(stored.select("part", "shard", "doc_ids", "sizes", "codes"), run, schema)
     return documents.join(shards, ["part", "shard"]).select(
         "doc_id", (F.col("before_shard") + F.col("in_shard")).alias("start"), "n_tokens", "ids_crc32"
     )
