@@ -22,15 +22,16 @@ T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def split_table(src_dir, name, dst_dir, key="ts"):
-    """Copy a table into two files, the rows ordered by ``key`` and cut in half."""
+    """Copy the first half of a table, ordered by ``key``, into a table folder;
+    returns the other half and the file of that folder to write it to."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
     if key:
         table = table.sort_by(key)
     half = table.num_rows // 2
-    os.makedirs(dst_dir, exist_ok=True)
-    first = os.path.join(dst_dir, f"{name}.parquet")
-    pq.write_table(table.slice(0, half), first)
-    return table.slice(half), os.path.join(dst_dir, f"{name}-2.parquet")
+    folder = os.path.join(dst_dir, f"{name}.parquet")
+    os.makedirs(folder)
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-1.parquet"))
+    return table.slice(half), os.path.join(folder, "part-2.parquet")
 
 
 def test_log_volume_equals_batch(spark, sf001):

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidewater.functions.maps import one_json_value
+
 RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 DOCKER_SCHEMA = "struct<log:string,stream:string,time:string>"
 
@@ -64,12 +66,20 @@ def sub_micro_nanos(text: Column) -> Column:
     return F.substring(frac, 7, 3).cast("int")
 
 
+def _docker_object(line: Column) -> Column:
+    """The line as a Docker JSON object; NULL unless all three fields are strings."""
+    strings = F.lit(True)
+    for field in ("log", "stream", "time"):
+        strings = strings & line.rlike(rf'"{field}"\s*:\s*"')
+    return F.when(line.startswith("{") & strings, one_json_value(line, DOCKER_SCHEMA))
+
+
 def runtime_fields(line: Column) -> dict[str, Column]:
     """First stage of decoding: the Docker JSON object (only for lines that
     start with ``{``) and the line split at its first three spaces.  Kept as
     columns so later expressions reuse them instead of re-parsing."""
     return {
-        "_docker": F.when(line.startswith("{"), F.from_json(line, DOCKER_SCHEMA)),
+        "_docker": _docker_object(line),
         "_cri": F.split(line, " ", 4),
     }
 

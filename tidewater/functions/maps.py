@@ -58,6 +58,22 @@ def json_object_map(text: Column) -> Column:
     return unique_key_map(F.from_json(text, "map<string,string>"), keep="last")
 
 
+#: JSON as the standard has it: double quotes only, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def one_json_value(text: Column, schema: str) -> Column:
+    """``text`` parsed as ``schema`` if it holds exactly one JSON value of that
+    kind; NULL for broken text and for text that goes on after the value."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT_JSON)
+    return let(values, lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0))))
+
+
+def strict_json_map(text: Column) -> Column:
+    """A text that is one whole JSON object as ``map<string,string>``, else NULL."""
+    return unique_key_map(one_json_value(text, "map<string,string>"), keep="last")
+
+
 def label_or_empty(labels: Column, key: str) -> Column:
     """A label's value, with a missing label read as the empty string."""
     return F.coalesce(labels[key], F.lit(""))

@@ -22,7 +22,7 @@ from tidewater.functions.containers import (
     sub_micro_nanos,
 )
 from tidewater.functions.levels import log_level
-from tidewater.functions.maps import dedupe_entries, json_object_map, let
+from tidewater.functions.maps import dedupe_entries, let, strict_json_map
 from tidewater.functions.timefn import micros
 
 MAX_LINE_BYTES = 32768
@@ -34,7 +34,8 @@ DEFAULT_PARSERS = {
     ),
     "logfmt": "logfmt",
 }
-LOGFMT_PAIR = r'([^\s="]+)=("(?:[^"\\]|\\.)*"|[^\s"]*)'
+LOGFMT_PAIR = r'([^\s="]+)=("(?:[^"\\]|\\.)*+"|[^\s"]*)'
+LOGFMT_LINE = r'^\s*+(?:[^\s="]++=(?:"(?:[^"\\]|\\.)*+"|[^\s"]*+)(?:\s++|$))++$'
 
 
 def skip_long_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFrame:
@@ -240,7 +241,7 @@ def merge_json_payload(df: DataFrame, message: str = "message") -> DataFrame:
     object, its top-level keys become ``fields`` and the message is dropped."""
     parsed = let(
         _trim_ws(F.col(message)),
-        lambda body: F.when(body.startswith("{") & body.endswith("}"), json_object_map(body)),
+        lambda body: F.when(body.startswith("{") & body.endswith("}"), strict_json_map(body)),
     )
     return df.withColumn("fields", parsed).withColumn(
         message, F.when(F.col("fields").isNull(), F.col(message))
@@ -275,14 +276,18 @@ def apply_pod_parser(
     """Parse each message with the pattern its pod's annotation names.
 
     Matched messages move into ``parsed`` (a map) and the raw message is
-    dropped; other rows keep ``parsed`` NULL and their message.
+    dropped, unless it holds more than the key=value pairs found in it.  Other
+    rows keep ``parsed`` NULL and their message.
     """
     chosen = F.col("annotations")[PARSER_ANNOTATION]
     parsed = F.lit(None).cast("map<string,string>")
+    covered = F.lit(True)
     for name, pattern in parsers.items():
+        if pattern == "logfmt":
+            covered = F.when(chosen == name, F.col(message).rlike(LOGFMT_LINE)).otherwise(covered)
         parsed = F.when(chosen == name, parsed_by_pattern(F.col(message), pattern)).otherwise(parsed)
     return df.withColumn("parsed", parsed).withColumn(
-        message, F.when(F.col("parsed").isNull(), F.col(message))
+        message, F.when(F.col("parsed").isNull() | ~covered, F.col(message))
     )
 
 

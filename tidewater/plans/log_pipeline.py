@@ -31,6 +31,9 @@ def records_pipeline(
 ) -> DataFrame:
     """The steps after partial-line joining: pod metadata, message parsing,
     level, and the stored record shape."""
+    # The id covers the message as it came, before its fields are lifted out.
+    identity = F.concat_ws("\u0001", "path", F.coalesce("time_text", F.lit("")), F.coalesce("message", F.lit("")))
+    joined = joined.withColumn("record_id", F.substring(F.sha2(identity, 256), 1, 20))
     records = I.with_pod_identity(joined)
     enriched = I.enrich_with_pods(records, pods)
     parsed = I.apply_pod_parser(enriched, parsers)
@@ -38,11 +41,6 @@ def records_pipeline(
         "fields", F.coalesce(F.col("parsed"), F.col("fields"))
     )
     levelled = I.with_log_level(merged)
-    record_id = F.substring(
-        F.sha2(F.concat_ws("\u0001", "path", F.coalesce("time_text", F.lit("")), F.coalesce("message", F.lit(""))), 256),
-        1,
-        20,
-    )
     kubernetes = F.when(
         F.col("pod_name").isNotNull(),
         F.struct(
@@ -54,7 +52,7 @@ def records_pipeline(
         ),
     )
     return levelled.select(
-        record_id.alias("record_id"),
+        "record_id",
         "ts",
         "stream",
         F.col("message").alias("log"),

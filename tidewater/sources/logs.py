@@ -7,7 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.timefn import ts_literal
+from tidewater.functions.timefn import epoch_micros, ts_literal
+
+
+def _utc_date(when: dt.datetime) -> dt.date:
+    """The UTC day of an instant; like the instant itself, a zone-less value is read as UTC."""
+    return dt.date(1970, 1, 1) + dt.timedelta(days=epoch_micros(when) // 86_400_000_000)
 
 
 def with_log_date(logs: DataFrame) -> DataFrame:
@@ -39,12 +44,12 @@ def read_logs(
     logs = spark.read.parquet(path)
     if start is not None:
         logs = logs.where(
-            (F.col("log_date") >= F.lit(start.astimezone(dt.timezone.utc).date()))
+            (F.col("log_date") >= F.lit(_utc_date(start)))
             & (F.col("ts") >= ts_literal(start))
         )
     if end is not None:
         logs = logs.where(
-            (F.col("log_date") <= F.lit(end.astimezone(dt.timezone.utc).date()))
+            (F.col("log_date") <= F.lit(_utc_date(end)))
             & (F.col("ts") <= ts_literal(end))
         )
     return logs
@@ -54,7 +59,7 @@ def read_container_logs(spark: SparkSession, path: str, streaming: bool = False)
     """Read ``*.log`` files line by line, keeping each line's file path and
     modification time, in the shape of the ``container_lines`` table."""
     reader = spark.readStream if streaming else spark.read
-    lines = reader.option("pathGlobFilter", "*.log").option("recursiveFileLookup", "true").text(path)
+    lines = reader.option("pathGlobFilter", "*.log").option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     return lines.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),

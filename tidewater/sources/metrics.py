@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.maps import dedupe_entries, json_object_map
 
 # One label pair, name="value", where the value may hold escaped characters.
-_PAIR = r'([a-zA-Z_][a-zA-Z0-9_]*)[ \t]*=[ \t]*"((?:[^"\\]|\\.)*)"'
-_PAIR_NC = r'[a-zA-Z_][a-zA-Z0-9_]*[ \t]*=[ \t]*"(?:[^"\\]|\\.)*"'
+_PAIR = r'([a-zA-Z_][a-zA-Z0-9_]*)[ \t]*=[ \t]*"((?:[^"\\]|\\.)*+)"'
+_PAIR_NC = r'[a-zA-Z_][a-zA-Z0-9_]*[ \t]*=[ \t]*"(?:[^"\\]|\\.)*+"'
 _LABELS = rf"[ \t]*(?:{_PAIR_NC}(?:[ \t]*,[ \t]*{_PAIR_NC})*[ \t]*,?)?[ \t]*"
 # name, optional {labels}, blanks, value, optional integer millisecond timestamp.
 SAMPLE_LINE = (
@@ -18,6 +18,12 @@ SAMPLE_LINE = (
 )
 
 
+#: A sample's value: a decimal number, NaN or an infinity.
+NUMBER = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+#: Milliseconds that a timestamp in microseconds can hold.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def unescape_label_value(v: Column) -> Column:
     """Undo the exposition escapes ``\\\\``, ``\\"`` and ``\\n`` in one pass:
     escaped backslashes are parked on a NUL character first, so ``\\\\n``
@@ -61,7 +67,9 @@ def read_metric_scrapes(scrapes: DataFrame) -> DataFrame:
         F.regexp_extract("line", SAMPLE_LINE, 4).alias("ms"),
         F.col("line").rlike(SAMPLE_LINE).alias("ok"),
     ).where(F.col("ok"))
-    value = F.col("value_text").try_cast("double")
+    value = F.when(F.col("value_text").rlike(NUMBER), F.col("value_text").try_cast("double"))
+    millis = F.col("ms").try_cast("long")
+    timed = (F.col("ms") == "") | F.coalesce(millis.between(-MAX_MILLIS, MAX_MILLIS), F.lit(False))
     keys = F.regexp_extract_all(F.col("label_text"), F.lit(_PAIR), 1)
     values = F.transform(
         F.regexp_extract_all(F.col("label_text"), F.lit(_PAIR), 2), unescape_label_value
@@ -70,10 +78,10 @@ def read_metric_scrapes(scrapes: DataFrame) -> DataFrame:
         F.arrays_zip(keys.alias("key"), values.alias("value")), keep="last"
     )
     entries = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
-    return parts.where(value.isNotNull()).select(
+    return parts.where(value.isNotNull() & timed).select(
         F.col("name").alias("metric"),
         _merge_target(entries, F.col("target")).alias("labels"),
-        F.when(F.col("ms") != "", F.timestamp_millis(F.col("ms").cast("long")))
+        F.when(F.col("ms") != "", F.timestamp_millis(millis))
         .otherwise(F.col("ts"))
         .alias("ts"),
         value.alias("value"),

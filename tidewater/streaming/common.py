@@ -23,12 +23,13 @@ def table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of one table in a table folder as they
-    arrive (``<name>.parquet`` and any later ``<name>*.parquet`` drops)."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    arrive: ``<name>.parquet`` as one file, or as a folder to which files are added."""
+    folder = tables_dir.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(f"{folder}/{name}.parquet").schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # A pattern that only this table matches works for a file and for a folder.
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def start(

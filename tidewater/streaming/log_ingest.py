@@ -2,17 +2,15 @@
 
 Each micro-batch runs the batch pipeline.  A message whose fragments straddle
 two micro-batches must not be cut in two, so the decoded fragments of a run
-that is still open (no final fragment yet, and its newest fragment within
-``flush_after`` of the batch's newest line) are parked in a pending folder
-keyed by batch id and joined with the next batch's fragments.  Output goes to folders partitioned by
+that is still open (no final fragment yet) are parked in a pending folder
+keyed by batch id and joined with the next batch's fragments, however late they
+come.  Output goes to folders partitioned by
 ``log_date`` and ``batch_id`` with dynamic partition overwrite, so a replayed
 batch replaces exactly what it wrote before.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +49,9 @@ def open_runs(numbered: DataFrame) -> DataFrame:
 
 
 def ingest_batch_writer(
-    spark: SparkSession, pods: DataFrame, dst: str, pending: str, flush_after: dt.timedelta
+    spark: SparkSession, pods: DataFrame, dst: str, pending: str
 ):
     """The ``foreachBatch`` function of the ingest stream."""
-    newest_of = F.element_at("parts", -1)["ts"]
-
     def write(batch: DataFrame, batch_id: int) -> None:
         frags = I.fragments(I.decode_container_lines(batch.select("path", "modified_at", "line")))
         if batch_id > 0:
@@ -63,15 +59,7 @@ def ingest_batch_writer(
             frags = frags.unionByName(parked)
         numbered = I.number_pieces(frags).persist()
         try:
-            newest = numbered.agg(F.max(newest_of)).first()[0]
-            runs = open_runs(numbered)
-            if newest is None:
-                keep = runs.where(F.lit(False))
-            else:
-                last = numbered.join(runs, RUN_KEYS, "left_semi").groupBy(*RUN_KEYS).agg(
-                    F.max(newest_of).alias("last_ts")
-                )
-                keep = last.where(F.col("last_ts") > F.lit(newest - flush_after)).select(*RUN_KEYS)
+            keep = open_runs(numbered)
             held = numbered.join(keep, RUN_KEYS, "left_semi").select(
                 "path", "stream", F.explode("parts").alias("f")
             )
@@ -92,7 +80,6 @@ def run_log_ingest(
     pods: DataFrame,
     dst: str,
     checkpoint: str,
-    flush_after: dt.timedelta = dt.timedelta(seconds=5),
     trigger: str | None = "5 seconds",
     available_now: bool = False,
 ):
@@ -100,21 +87,25 @@ def run_log_ingest(
     flushing every ``trigger`` and resuming from ``checkpoint``."""
     pending = f"{checkpoint.rstrip('/')}-pending"
     writer = lines.writeStream.foreachBatch(
-        ingest_batch_writer(spark, pods, dst, pending, flush_after)
+        ingest_batch_writer(spark, pods, dst, pending)
     )
     return start(writer, checkpoint, trigger, available_now)
 
 
 def flush_open_runs(spark: SparkSession, query, pods: DataFrame, dst: str, checkpoint: str) -> None:
     """At the end of a finite input, emit the runs still parked, each as a
-    record of its own (written as the batch after the last one)."""
-    progress = query.lastProgress
-    if not progress:
+    record of its own, and leave none parked.  Their batch number is negative,
+    so a resumed stream does not replace them.  A run without new data has
+    nothing to emit."""
+    batches = [p["batchId"] for p in query.recentProgress if p["numInputRows"]]
+    if not batches:
         return
-    last = int(progress["batchId"])
+    last = int(batches[-1])
     pending = f"{checkpoint.rstrip('/')}-pending"
     parked = spark.read.schema(I.FRAGMENT_DDL).parquet(f"{pending}/batch_id={last}")
-    _write_records(I.assemble_pieces(I.number_pieces(parked)), pods, dst, last + 1)
+    _write_records(I.assemble_pieces(I.number_pieces(parked)), pods, dst, -1 - last)
+    none = spark.createDataFrame([], I.FRAGMENT_DDL)
+    none.write.mode("overwrite").parquet(f"{pending}/batch_id={last}")
 
 
 def read_ingested(spark: SparkSession, dst: str) -> DataFrame:
