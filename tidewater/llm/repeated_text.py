@@ -13,7 +13,7 @@ stands for a short region of text:
 1. anchors are bucketed by gram and refined by their whole region; a region seen
    earlier falls completely,
 2. regions that agree with others only in part (the ends of a repeated passage)
-   send their text, and their strings are compared one by one,
+   send the buckets of their strings, and each bucket's earliest place stays,
 3. the found strings are cut out of the documents.
 """
 
@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,6 @@ GRAM = 16
 LENGTH = 100
 #: Positions whose anchors are picked in one go; they share a word with the gram's bucket.
 SPAN = 1 << 22
-ROWS_AT_ONCE = 40_000
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -100,9 +99,20 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.hash("text").alias("version"), "text")
 
 
+def _half(length: int) -> int:
+    """Strings that start at least this far before their gram hold as many bytes
+    to its left; all others hold more than the rest of ``length`` to its right."""
+    return (length - GRAM) // 2
+
+
 def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
-    """One row per anchor: buckets of its gram and region, and the region's strings."""
-    schema = T.StructType([docs.schema["doc_id"], *T.DataType.fromDDL("version int, gram long, region long, start int, strings short")])
+    """One row per anchor: buckets of its gram and region, and the region's strings.
+
+    ``left`` and ``right`` are short hashes of the gram with the bytes on that
+    side that half of the strings share; null if the region has no such strings.
+    """
+    schema = T.StructType([docs.schema["doc_id"], *T.DataType.fromDDL("version int, gram long, region long, left int, right int, before short, start int, strings short")])
+    half = _half(length)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tb.text_blocks(batches):
@@ -112,6 +122,11 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
                 continue
             # Two strings cover a region, as its starts lie close together.
             region = tb.mix(strings[first] * _PAIR + strings[last] + (anchor - first).astype(np.uint64))
+            running = tb.running_hash(data)
+            has_left, has_right = anchor - first >= half, anchor - last < half
+            begin, end = np.where(has_left, anchor - half, anchor), np.where(has_right, anchor + length - half + 1, anchor)
+            sides = tb.span_hashes(running, begin, anchor + GRAM), tb.span_hashes(running, anchor, end)
+            left, right = (x.astype(np.uint32).view(np.int32) for x in sides)
             document = tb.document_of(offsets, first)
             keys = rows.take(pa.array(document))
             columns = [
@@ -119,6 +134,9 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
                 keys.column("version"),
                 pa.array(grams[anchor].view(np.int64)),
                 pa.array(region.view(np.int64)),
+                pa.array(left, mask=~has_left),
+                pa.array(right, mask=~has_right),
+                pa.array((anchor - first).astype(np.int16)),
                 pa.array((first - offsets[document]).astype(np.int32)),
                 pa.array((last - first + 1).astype(np.int16)),
             ]
@@ -127,77 +145,39 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     return tb.map_texts(_keyed(docs), run, schema)
 
 
-def region_texts(docs: DataFrame, regions: DataFrame, length: int) -> DataFrame:
-    """Attach the bytes of each region, read from its document."""
-    fields = "version int, gram long, start int, bytes binary"
-    schema = T.StructType([docs.schema["doc_id"], *T.DataType.fromDDL(fields)])
-    listed = regions.groupBy("doc_id", "version").agg(F.collect_list(F.struct("gram", "start", "strings")).alias("regions"))
+def region_strings(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bucket of every string in ``runs`` (``start``, ``strings``), read from its document."""
+    schema = T.StructType([docs.schema["doc_id"], *T.DataType.fromDDL("version int, start int, bucket long")])
+    listed = runs.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "strings")).alias("runs"))
     listed = listed.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
     keyed = _keyed(docs)
     joined = keyed.join(listed, keyed["doc_id"].eqNullSafe(listed["_id"]) & (keyed["version"] == listed["_version"]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tb.text_blocks(batches):
-            lists = rows.column("regions")
-            document = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
+            lists = rows.column("runs")
             found = lists.flatten()
-            start = found.field("start").to_numpy()
-            at = offsets[document] + start
-            sizes = found.field("strings").to_numpy().astype(np.int64) + length - 1
-            raw = data.tobytes()
-            keys = rows.take(pa.array(document))
-            cut = [raw[a:b] for a, b in zip(at.tolist(), (at + sizes).tolist(), strict=True)]
-            columns = [keys.column("doc_id"), keys.column("version"), found.field("gram"), found.field("start"), pa.array(cut, pa.binary())]
+            counts = found.field("strings").to_numpy().astype(np.int64)
+            document = np.repeat(np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy()), counts)
+            start = np.repeat(found.field("start").to_numpy() - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            _, buckets = string_buckets(data, length)
+            keys = rows.select(["doc_id", "version"]).take(pa.array(document))
+            columns = [*keys.columns, pa.array(start.astype(np.int32)), pa.array(buckets[offsets[document] + start].view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return tb.map_texts(joined, run, schema)
 
 
-def later_strings(texts: DataFrame, length: int) -> DataFrame:
-    """Among regions with equal anchors, the runs of strings that occurred earlier."""
-    schema = T.StructType([texts.schema["doc_id"], *T.DataType.fromDDL("version int, start int, strings int")])
-
-    def judge(table: pa.Table) -> pa.RecordBatch:
-        # Rows come in order of gram and place, so the first of equal strings is the earliest.
-        regions = table.column("bytes").combine_chunks()
-        sizes = np.array([len(x) for x in regions.to_pylist()], np.int64)
-        data = np.frombuffer(b"".join(regions.to_pylist()), np.uint8)
-        offsets = np.concatenate(([0], np.cumsum(sizes)))
-        _, buckets = string_buckets(data, length)
-        row = np.repeat(np.arange(len(sizes)), sizes)[: len(buckets)]
-        inside = np.flatnonzero(np.arange(len(buckets)) + length <= offsets[row + 1])
-        _, first = np.unique(buckets[inside], return_index=True)
-        later = np.ones(len(inside), bool)
-        later[first] = False
-        at = inside[later]
-        new = np.ones(len(at), bool)
-        new[1:] = (np.diff(at) > 1) | (np.diff(row[at]) > 0)
-        begin = np.flatnonzero(new)
-        counts = np.diff(np.append(begin, len(at)))
-        rows = row[at[begin]]
-        keys = table.take(pa.array(rows)).combine_chunks()
-        start = keys.column("start").to_numpy() + at[begin] - offsets[rows]
-        column = lambda name: keys.column(name).combine_chunks() if len(rows) else pa.array([], keys.column(name).type)
-        return pa.RecordBatch.from_arrays(
-            [column("doc_id"), column("version"), pa.array(start.astype(np.int32)), pa.array(counts.astype(np.int32))], names=schema.names
-        )
+def later_strings(strings: DataFrame) -> DataFrame:
+    """The strings whose bucket has an earlier place.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[pa.RecordBatch] = []
-        for batch in batches:
-            kept.append(batch)
-            table = pa.Table.from_batches(kept)
-            if len(table) >= ROWS_AT_ONCE:
-                grams = table.column("gram").to_numpy()
-                whole = int(np.searchsorted(grams, grams[-1]))  # the last bucket may go on
-                if whole:
-                    yield judge(table.slice(0, whole))
-                    kept = table.slice(whole).to_batches()
-        if kept:
-            yield judge(pa.Table.from_batches(kept))
-
-    ordered = texts.repartition("gram").sortWithinPartitions("gram", "doc_id", "version", "start")
-    return tb.map_texts(ordered, run, schema)
+    Tasks send one place per bucket, so a string that most documents share costs
+    no more than a rare one.
+    """
+    place = F.struct("doc_id", "version", "start")
+    first = strings.groupBy("bucket").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    found = strings.join(first.where(F.col("first") < F.col("last")).drop("last"), "bucket").where(place > F.col("first"))
+    return found.select("doc_id", "version", "start", F.lit(1).alias("strings"))
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -206,14 +186,22 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared_root(docs.sparkSession)
     place = F.struct("doc_id", "version", "start")
     anchors = anchor_rows(docs, length).repartition("gram")
-    of_gram, of_region = Window.partitionBy("gram"), Window.partitionBy("gram", "region")
+    of_region = Window.partitionBy("gram", "region")
+
+    def shared(side: str) -> Column:
+        of_side = Window.partitionBy("gram", side)
+        return F.col(side).isNotNull() & (F.min("region").over(of_side) != F.max("region").over(of_side))
+
     judged = anchors.select(
-        "*",
-        (F.min(place).over(of_region) < place).alias("seen"),
-        (F.min("region").over(of_gram) != F.max("region").over(of_gram)).alias("mixed"),
+        "*", (F.min(place).over(of_region) < place).alias("seen"), shared("left").alias("by_left"), shared("right").alias("by_right")
     )
-    judged = judged.where("seen or mixed").drop("region").checkpoint()
-    partly = later_strings(region_texts(docs, judged.where("not seen"), length), length)
+    judged = judged.where("seen or by_left or by_right").drop("gram", "region", "left", "right").checkpoint()
+    # Only the strings on a shared side can be equal to strings of other regions.
+    of_left = F.greatest(F.least(F.col("before") - _half(length) + 1, "strings"), F.lit(0))
+    skipped = F.when(F.col("by_left"), 0).otherwise(of_left)
+    count = F.when(F.col("by_right"), F.col("strings")).otherwise(of_left) - skipped
+    runs = judged.where("not seen").select("doc_id", "version", (F.col("start") + skipped).alias("start"), count.cast("int").alias("strings"))
+    partly = later_strings(region_strings(docs, runs, length))
     whole = judged.where("seen").select("doc_id", "version", "start", F.col("strings").cast("int").alias("strings"))
     return whole.unionByName(partly)
 
