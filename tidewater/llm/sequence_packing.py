@@ -13,12 +13,10 @@ Every piece then takes a place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +24,7 @@ from pyspark.sql import types as T
 
 from tidewater.llm import text_bytes as tb
 from tidewater.llm.token_ids import encoder, tokenizer_path, with_end
-from tidewater.session import shared_root
+from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 CAPACITY = 2048
@@ -106,9 +104,11 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
     """Cut each document's ids, ``end_id`` last, into pieces of at most ``capacity``.
 
     A longer document's first piece takes the remainder, so all others are full.
+    ``row_id`` tells the rows of ``docs`` apart, also those with equal ``doc_id``;
+    ``ids`` holds the piece's ids as little-endian 32-bit numbers.
     """
     file = tokenizer_path(tokenizer)
-    fields = T.DataType.fromDDL("piece int, start long, length long, ids_crc32 long")
+    fields = T.DataType.fromDDL("row_id long, piece int, start long, length long, ids binary")
     schema = T.StructType([docs.schema["doc_id"], *fields])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,12 +122,13 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
             start = np.where(piece == 0, 0, first[document] + (piece - 1) * capacity)
             length = np.where(piece == 0, first[document], capacity)
             at = (bounds[document] + start).tolist()
-            raw = memoryview(ids.astype("<u4").tobytes())
-            sums = [zlib.crc32(raw[4 * a : 4 * (a + n)]) for a, n in zip(at, length.tolist(), strict=True)]
-            columns = [rows.column("doc_id").take(pa.array(document)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
+            raw = ids.astype("<u4").tobytes()
+            cut = [raw[4 * a : 4 * (a + n)] for a, n in zip(at, length.tolist(), strict=True)]
+            keys = rows.select(["doc_id", "row_id"]).take(pa.array(document))
+            columns = [*keys.columns, pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(cut, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return tb.map_texts(docs.select("doc_id", "text"), run, schema)
+    return tb.map_texts(docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), "text"), run, schema)
 
 
 def pack_documents(
@@ -135,13 +136,14 @@ def pack_documents(
 ) -> DataFrame:
     """Place every piece of every document in a sequence.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``sequence_id`` and ``offset``.  A null or empty text is ``end_id`` alone;
+    Returns ``doc_id``, ``row_id``, ``piece``, ``start``, ``length``, ``ids``,
+    ``sequence_id`` and ``offset``; ``whole_sequences`` joins them.  A null or empty text is ``end_id`` alone;
     repeated rows are packed as documents of their own; an empty table gives no
     rows.  Other columns are ignored.
     """
-    shared_root(spark)
-    pieces = token_pieces(docs, capacity, tokenizer, end_id).checkpoint()
+    folder = run_folder(spark, "token_pieces")  # Parquet takes half the room of a checkpoint
+    token_pieces(docs, capacity, tokenizer, end_id).write.option("compression", "zstd").parquet(folder)
+    pieces = spark.read.parquet(folder)
     histogram = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most capacity rows
         histogram[row["length"]] = row["count"]
@@ -162,7 +164,7 @@ def pack_documents(
     buckets = int(histogram.sum() // 50_000) + 1
     pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
     ranked = pieces.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")) - 1
+        "rank", F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", F.crc32("ids"), "row_id")) - 1
     )
     sizes = pieces.groupBy("length", "bucket").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
@@ -170,15 +172,24 @@ def pack_documents(
     ranked = ranked.select(*[c for c in pieces.columns if c != "bucket"], (F.col("before") + F.col("rank")).alias("rank"))
     out = T.StructType([*ranked.schema.fields[:-1], T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
-    def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            rank = rows.pop("rank").to_numpy()
-            slot = slots[np.searchsorted(slot_keys, (rows["length"].to_numpy() << 48) + rank, "right") - 1]
-            yield rows.assign(sequence_id=slot[:, 2] + rank - slot[:, 1], offset=slot[:, 3])
+            rank = rows.column("rank").to_numpy()
+            slot = slots[np.searchsorted(slot_keys, (rows.column("length").to_numpy() << 48) + rank, "right") - 1]
+            columns = [*rows.columns[:-1], pa.array(slot[:, 2] + rank - slot[:, 1]), pa.array(slot[:, 3])]
+            yield pa.RecordBatch.from_arrays(columns, names=out.names)
 
-    return ranked.mapInPandas(place, out)
+    return tb.map_texts(ranked, place, out)
+
+
+def whole_sequences(packed: DataFrame) -> DataFrame:
+    """``sequence_id`` and all its ``ids``, from the pieces that ``pack_documents`` placed."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    ids = F.aggregate(pieces, F.lit(b""), lambda done, piece: F.concat(done, piece["ids"]))
+    return packed.groupBy("sequence_id").agg(ids.alias("ids"))
 
 
 def sequence_packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens."""
-    return pack_documents(spark, read_table(spark, tables_dir, "documents"))
+    """Where the tokens of all documents stand in sequences of 2048, with a checksum of each piece."""
+    packed = pack_documents(spark, read_table(spark, tables_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
