@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.language_id import UNDETERMINED, fit_languages, identify_languages
+from tidewater.llm.language_id import correct_languages
 from tidewater.llm.near_copies import drop_near_copies
 from tidewater.llm.privacy import redact
 from tidewater.llm.sequence_packing import pack_documents
@@ -20,9 +20,8 @@ from tidewater.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts in no determinable language and label those without a language."""
-    found = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop texts in no determinable language, correct wrong labels and fill in missing ones."""
+    return correct_languages(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
