@@ -4,7 +4,8 @@ Patterns find e-mail and IP addresses, payment cards and phone numbers.  Words
 beside them can give the same person away after the value itself is gone, so
 corpus statistics measure how much a word reveals: the pointwise mutual
 information between a value and a word, over all documents, relative to the
-information content of the value.  Words above a threshold are findings too.
+information content of the value.  Words above a threshold are findings too,
+wherever they stand in any text.
 """
 
 from __future__ import annotations
@@ -44,10 +45,11 @@ DISCLOSURE = 0.8
 SUPPORT = 3
 
 
-def pattern_spans(text: Column, pattern: str) -> Column:
+def pattern_spans(text: Column, pattern: str | Column) -> Column:
     """``start``, ``end`` (code points, end exclusive), ``value`` and the text on
-    both sides of every match, up to ``CONTEXT`` characters or the next match."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    both sides of every match, up to the next match or one character more than
+    ``CONTEXT``, which tells that the text goes on."""
+    values = F.regexp_extract_all(text, pattern if isinstance(pattern, Column) else F.lit(pattern), F.lit(0))
     # The parts between matches give the positions.
     gaps = F.split(text, pattern, -1)
     steps = F.arrays_zip(gaps.alias("gap"), values.alias("value"), F.slice(gaps, 2, F.size(values)).alias("next"))
@@ -56,7 +58,7 @@ def pattern_spans(text: Column, pattern: str) -> Column:
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        left, right = F.substring(x["gap"], -CONTEXT, CONTEXT), F.substring(x["next"], 1, CONTEXT)
+        left, right = F.substring(x["gap"], -CONTEXT - 1, CONTEXT + 1), F.substring(x["next"], 1, CONTEXT + 1)
         span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), left.alias("left"), right.alias("right"))
         return F.when(x["value"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
@@ -105,23 +107,38 @@ def find_values(docs: DataFrame) -> DataFrame:
 
 
 def context_words(values: DataFrame) -> DataFrame:
-    """Whole words beside each value, with their places."""
-    one = values.select("doc_id", "text_hash", F.explode("found").alias("x"))
+    """Whole words beside each value."""
+    one = values.select(F.explode("found").alias("x"))
     sides = []
-    for side, at in (("left", F.col("x.start") - F.length("x.left")), ("right", F.col("x.end"))):
+    for side in ("left", "right"):
+        size = F.length(f"x.{side}")
         words = one.withColumn("w", F.explode(pattern_spans(F.col(f"x.{side}"), WORD)))
-        # a word at the outer edge may be cut off, one at the inner edge belongs to the value
-        whole = (F.col("w.start") > 0) & (F.col("w.end") < F.length(f"x.{side}"))
-        place = F.struct((at + F.col("w.start")).alias("start"), (at + F.col("w.end")).alias("end"))
-        sides.append(words.where(whole).withColumn("place", place))
+        first, last = F.col("w.start") == 0, F.col("w.end") == size
+        inner, outer = (last, first) if side == "left" else (first, last)
+        # A word at the inner edge belongs to the value; one at the outer edge is cut off if the text goes on.
+        sides.append(words.where(~inner & (~outer | (size <= CONTEXT))))
     return reduce(DataFrame.unionByName, sides).select(
-        "doc_id",
-        "text_hash",
-        F.lower("x.value").alias("value"),
-        F.xxhash64("x.left", "x.right").alias("context"),
-        F.lower("w.value").alias("word"),
-        "place",
+        F.lower("x.value").alias("value"), F.xxhash64("x.left", "x.right").alias("context"), F.lower("w.value").alias("word")
+    )
+
+
+def _words_of(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
+def term_places(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """``_id``, ``_hash`` and ``terms``: every place of a telling ``word`` in every text."""
+    keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
+    held = keyed.select("_id", "_hash", F.explode(_words_of(F.col("text"))).alias("word")).join(telling.select("word").distinct(), "word")
+    held = held.groupBy("_id", "_hash").agg(F.array_join(F.sort_array(F.collect_set("word")), "|").alias("words"))
+    held = held.withColumnsRenamed({"_id": "_of", "_hash": "_of_hash"})
+    same = F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_hash") == F.col("_of_hash"))
+    # Words hold no signs with a meaning in patterns; the tests around them admit whole words only.
+    pattern = F.concat(
+        F.lit(r"(?iu)(?<![\p{L}\p{N}])(?<![\p{L}\p{N}]['_-])(?:"), F.col("words"), F.lit(r")(?![\p{L}\p{N}]|['_-][\p{L}\p{N}])")
     )
+    found = keyed.join(held, same).select("_id", "_hash", pattern_spans(F.col("text"), pattern).alias("terms"))
+    return found.dropDuplicates(["_id", "_hash"])
 
 
 def disclosing_words(docs: DataFrame, words: DataFrame, disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
@@ -132,8 +149,7 @@ def disclosing_words(docs: DataFrame, words: DataFrame, disclosure: float = DISC
     """
     pairs = words.groupBy("value", "word").agg(F.countDistinct("context").alias("together")).where(F.col("together") >= support)
     of_value = words.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("value_count"))
-    tokens = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    of_word = docs.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("word_count"))
+    of_word = docs.select(F.explode(_words_of(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_count"))
     total = docs.agg(F.count("*").alias("total"))
     joined = pairs.join(of_value, "value").join(of_word, "word").join(F.broadcast(total))  # one row
     information = F.log2(F.col("total") / F.col("value_count"))
@@ -151,13 +167,12 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, support:
     shared_root(docs.sparkSession)
     values = find_values(docs).checkpoint()
     words = context_words(values.where(F.size("found") > 0)).checkpoint()
-    telling = words.join(disclosing_words(docs, words, disclosure, support), ["value", "word"])
-    terms = telling.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("terms"))
-    terms = terms.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "terms")
+    terms = term_places(docs, disclosing_words(docs, words, disclosure, support))
     joined = values.join(terms, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
     span = lambda x, kind: F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end"))
     base = F.transform("found", lambda x: span(x, x["kind"]))
-    added = F.transform("terms", lambda x: span(x, F.lit(KINDS.index("term"))))
+    apart = lambda x: ~F.exists("found", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
+    added = F.transform(F.filter("terms", apart), lambda x: span(x, F.lit(KINDS.index("term"))))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     return joined.select("doc_id", "text_hash", F.array_sort(F.concat(base, F.coalesce(added, none))).alias("spans"))
 
