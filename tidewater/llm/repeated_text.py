@@ -36,6 +36,8 @@ GRAM = 16
 LENGTH = 100
 #: Positions whose anchors are picked in one go; they share a word with the gram's bucket.
 SPAN = 1 << 22
+#: Every byte of a block takes some hundred bytes of hashes and positions.
+BLOCK_BYTES = 1 << 17
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -115,7 +117,7 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     half = _half(length)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in tb.text_blocks(batches):
+        for rows, data, offsets in tb.text_blocks(batches, block_bytes=BLOCK_BYTES):
             grams, strings = string_buckets(data, length)
             anchor, first, last = find_anchors(grams, offsets, length)
             if not len(anchor):
@@ -154,7 +156,7 @@ def region_strings(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     joined = keyed.join(listed, keyed["doc_id"].eqNullSafe(listed["_id"]) & (keyed["version"] == listed["_version"]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in tb.text_blocks(batches):
+        for rows, data, offsets in tb.text_blocks(batches, block_bytes=BLOCK_BYTES):
             lists = rows.column("runs")
             found = lists.flatten()
             counts = found.field("strings").to_numpy().astype(np.int64)
@@ -225,7 +227,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
     schema = T.StructType([docs.schema["doc_id"], *T.DataType.fromDDL(fields)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in tb.text_blocks(batches):
+        for rows, data, offsets in tb.text_blocks(batches, block_bytes=BLOCK_BYTES):
             lists = rows.column("cuts")
             counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
             found = lists.drop_null().flatten()
