@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import shared_root
+from tidewater.session import run_folder, shared_root
 from tidewater.sources.tables import read_table
 
 # Possessive repeats and tests of the characters before a match keep every
@@ -126,12 +126,20 @@ def _words_of(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table of known size: if it is small, joins needn't move the texts."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def term_places(docs: DataFrame, telling: DataFrame) -> DataFrame:
     """``_id``, ``_hash`` and ``terms``: every place of a telling ``word`` in every text."""
+    telling = _stored(telling.select("word").distinct(), "telling_words")
     keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
-    held = keyed.select("_id", "_hash", F.explode(_words_of(F.col("text"))).alias("word")).join(telling.select("word").distinct(), "word")
+    held = keyed.select("_id", "_hash", F.explode(_words_of(F.col("text"))).alias("word")).join(telling, "word")
     held = held.groupBy("_id", "_hash").agg(F.array_join(F.sort_array(F.collect_set("word")), "|").alias("words"))
-    held = held.withColumnsRenamed({"_id": "_of", "_hash": "_of_hash"})
+    held = _stored(held.withColumnsRenamed({"_id": "_of", "_hash": "_of_hash"}), "texts_with_telling_words")
     same = F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_hash") == F.col("_of_hash"))
     # Words hold no signs with a meaning in patterns; the tests around them admit whole words only.
     pattern = F.concat(
