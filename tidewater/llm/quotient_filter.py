@@ -4,7 +4,8 @@ An n-gram's ids are permuted so that the first number, the address, is spread
 evenly; the permutation can be undone, so a filter loses nothing.  The top bits
 of an address name its shard and slot and aren't stored: a filter holds how many
 entries each slot has, then in the order of the addresses their low bytes, the
-other ids in full, and the counts.  Filters of one shard merge by adding up.
+other ids, and the counts.  The other ids stand in the filter once each, and the
+entries name them by number.  Filters of one shard merge by adding up.
 """
 
 from __future__ import annotations
@@ -63,24 +64,30 @@ def pack(entries: list[np.ndarray], counts: np.ndarray, shard_bits: int) -> Iter
     for shard in np.flatnonzero(np.diff(bounds)):
         part = slice(bounds[shard], bounds[shard + 1])
         runs = np.bincount(top[part] - shard * slots, minlength=slots).astype(np.uint32)
-        numbers = [runs, low[part], *(ids[part] for ids in entries[1:])]
+        words, codes = np.unique(np.concatenate([ids[part] for ids in entries[1:]]), return_inverse=True)
+        numbers = [runs, np.uint32(len(words)), words, low[part], codes.astype(_code_type(len(words)))]
         numbers += [np.minimum(counts[part], LARGE).astype(np.uint8), counts[part][counts[part] >= LARGE]]
         yield int(shard), b"".join(n.tobytes() for n in numbers)
 
 
+def _code_type(words: int) -> type:
+    return np.uint16 if words <= 1 << 16 else np.uint32
+
+
 def unpack(packed: bytes, width: int, shard: int, shard_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Entries and counts of the filter of one shard, for n-grams of ``width`` ids."""
     named = _named_bits(shard_bits)
     slots, kept = 1 << (named - shard_bits), 8 - named // 8
     runs = np.frombuffer(packed, np.uint32, slots)
     size, at = int(runs.sum()), runs.nbytes
+    n_words = int(np.frombuffer(packed, np.uint32, 1, at)[0])
+    words, at = np.frombuffer(packed, np.uint64, n_words, at + 4), at + 4 + 8 * n_words
     address = np.zeros((size, 8), np.uint8)
     address[:, :kept] = np.frombuffer(packed, np.uint8, size * kept, at).reshape(-1, kept)
     top = np.repeat(np.arange(shard * slots, (shard + 1) * slots, dtype=np.uint64), runs)
-    entries, at = [address.view(np.uint64)[:, 0] | (top << np.uint64(64 - named))], at + size * kept
-    for _ in range(width - 1):
-        entries.append(np.frombuffer(packed, np.uint64, size, at))
-        at += 8 * size
+    codes = np.frombuffer(packed, _code_type(n_words), size * (width - 1), at + size * kept)
+    entries, at = [address.view(np.uint64)[:, 0] | (top << np.uint64(64 - named))], at + size * kept + codes.nbytes
+    entries += np.split(words[codes], width - 1)
     counts = np.frombuffer(packed, np.uint8, size, at).astype(np.int64)
     counts[counts == LARGE] = np.frombuffer(packed, np.int64, offset=at + size)
     return entries, counts
