@@ -219,10 +219,12 @@ def test_log_volume_counts_late_rows_within_allowance(spark, tmp_path):
     def run():
         LV.run_log_volume(table_stream(spark, src, "log_records"), out, ck, available_now=True).awaitTermination()
 
-    pq.write_table(log_rows([0, 7, 21]), os.path.join(src, "log_records.parquet"))
+    table = os.path.join(src, "log_records.parquet")
+    os.makedirs(table)
+    pq.write_table(log_rows([0, 7, 21]), os.path.join(table, "1.parquet"))
     run()
     # Late by 8 minutes (kept) and by 18 minutes (past the 10-minute allowance).
-    pq.write_table(log_rows([13, 3]), os.path.join(src, "log_records-2.parquet"))
+    pq.write_table(log_rows([13, 3]), os.path.join(table, "2.parquet"))
     run()
     got = sorted((r.bucket_start.minute, r.doc_count) for r in LV.read_log_volume(spark, out).collect())
     assert got == [(0, 1), (5, 1), (10, 1), (20, 1)]
