@@ -64,7 +64,30 @@ def test_report_has_every_panel(spark, sf001):
     report = L.log_report(logs, now=utc("2026-03-06T00:00:00Z"), lookback=dt.timedelta(days=2))
     assert set(report) == {"overview", "spark", "pipeline"}
     rows = L.report_rows(report).groupBy("panel").count().collect()
-    assert len(rows) >= 6
+    logs = L.log_time_slice(logs, utc("2026-03-06T00:00:00Z"), dt.timedelta(days=2))
+    hours = L.S.auto_interval(dt.timedelta(days=2))
+    assert {r.panel: r["count"] for r in rows} == {
+        "log_volume_by_namespace": L.log_volume_by_namespace(logs, hours).count(),
+        "log_level_distribution": L.log_level_distribution(logs).count(),
+        "top_error_pods": L.top_error_pods(logs).count(),
+        "spark_level_breakdown": L.spark_level_breakdown(logs, hours).count(),
+        "spark_job_logs": L.spark_job_logs(logs).count(),
+        "spark_errors": L.spark_errors(logs).count(),
+        "airflow_volume_by_component": L.airflow_volume_by_component(logs, hours).count(),
+        "airflow_task_logs": L.airflow_task_logs(logs).count(),
+        "airflow_errors": L.airflow_errors(logs).count(),
+    }
+
+
+def test_records_are_read_once_for_nested_terms_and_shares(spark, sf001):
+    for job in (L.top_error_pods_job, L.log_level_distribution_job):
+        assert job(spark, sf001)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_namespaces_without_pods_keep_their_rank(spark):
+    terms = [("a", None)] * 3 + [("b", "x")] * 2 + [("b", None), ("c", "y")]
+    found = L.S.nested_top_terms(spark.createDataFrame(terms, "o string, i string"), F.col("o"), F.col("i"), ("o", "i"), (2, 10))
+    assert [tuple(r) for r in found.collect()] == [("b", 3, 2, "x", 2, 1)]
 
 
 def test_daily_partitions_prune(spark, sf001, tmp_path):
@@ -72,6 +95,10 @@ def test_daily_partitions_prune(spark, sf001, tmp_path):
     out = str(tmp_path / "daily")
     written = L.daily_log_partitions(spark, logs, out)
     assert written.count() == logs.count()
+    again = L.daily_log_partitions(spark, logs.limit(7), out)
+    assert again.count() == 7 and again.columns == [*logs.columns, "log_date"]
+    out = str(tmp_path / "other")
+    L.daily_log_partitions(spark, logs, out)
     start, end = utc("2026-03-04T06:00:00Z"), utc("2026-03-05T06:00:00Z")
     back = L.read_log_range(spark, out, start, end)
     want = logs.where(F.col("ts").between(F.lit(start), F.lit(end)))

@@ -140,6 +140,13 @@ def test_alert_digest_example(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("end, expected", [(30.0005, 1), (30.0003, 1), (30.0002, 0)])
+def test_checks_run_up_to_the_last_microsecond(spark, tmp_path, end, expected):
+    rows = [(0.0003, "a", "Disk", "ns", "firing"), (end, "z", "Other", None, "resolved")]
+    alert_rows(spark, rows).write.parquet(str(tmp_path / "alert_changes.parquet"))
+    assert A.group_alerts_job(spark, str(tmp_path)).count() == expected
+
+
 def test_alert_repeat_and_reopen(spark, tmp_path):
     day = 86400
     rows = [

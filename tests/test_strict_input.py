@@ -38,10 +38,26 @@ def test_long_quoted_values_and_odd_numbers(spark):
     assert [r["message"] for r in rows] == [texts[0], None, None] and rows[0]["parsed"] == {"code": "500"}
 
 
+def test_kept_messages_keep_their_level(spark):
+    rows = [("ERROR payment failed for order code=500", {"code": "500"}), (None, {"log": "WARN low"}), ("INFO x", None), (None, {"level": "debug"})]
+    df = spark.createDataFrame(rows, "message string, fields map<string,string>")
+    assert [r["level"] for r in I.with_log_level(df).collect()] == ["ERROR", "WARN", "INFO", "DEBUG"]
+
+
+def test_merged_numbers_keep_their_text(spark):
+    text = '{"a": 1e3, "b": 1.10, "c": "1e3 \\" 2.50", "d": -0, "e": [1, "x 1.0"], "f": true, "g": null, "h": 12345678901234567890, "1.0": 7, "i": "[1.0"}'
+    (row,) = I.merge_json_payload(spark.createDataFrame([(text,)], "message string")).collect()
+    assert row["message"] is None and row["fields"] == {
+        "a": "1e3", "b": "1.10", "c": '1e3 " 2.50', "d": "-0", "e": '[1,"x 1.0"]', "f": "true", "g": None,
+        "h": "12345678901234567890", "1.0": "7", "i": "[1.0",
+    }
+
+
 def test_zone_less_bounds_are_utc(spark, tmp_path, monkeypatch):
     when = dt.datetime(2026, 3, 5, 20, 30, tzinfo=dt.timezone.utc)
     logs = spark.range(1).select(F.timestamp_seconds(F.lit(int(when.timestamp()))).alias("ts"))
-    path = write_daily_logs(logs, str(tmp_path / "logs"))
+    path = str(tmp_path / "logs")
+    write_daily_logs(logs, path)
     assert read_logs(spark, path, dt.datetime(2026, 3, 5, 20), dt.datetime(2026, 3, 5, 21)).count() == 1
 
 

@@ -69,9 +69,23 @@ def one_json_value(text: Column, schema: str) -> Column:
     return let(values, lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0))))
 
 
+#: A number outside strings, behind all that stands before it since the last one.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def strict_json_map(text: Column) -> Column:
-    """A text that is one whole JSON object as ``map<string,string>``, else NULL."""
-    return unique_key_map(one_json_value(text, "map<string,string>"), keep="last")
+    """A text that is one whole JSON object as ``map<string,string>``, else NULL.
+
+    Numbers keep their text.  The JSON parser would write ``1e3`` as ``1000.0``,
+    so where such numbers occur, they are read again as strings.
+    """
+    parse = lambda json: unique_key_map(one_json_value(json, "map<string,string>"), keep="last")
+
+    def exact(parsed: Column) -> Column:
+        quoted = parse(F.regexp_replace(text, _NUMBER, '$1"$2"'))
+        return let(quoted, lambda q: F.transform_values(parsed, lambda k, v: F.when(v.rlike("^[{\\[]"), v).otherwise(q[k])))
+
+    return let(parse(text), lambda parsed: F.when(parsed.isNotNull() & text.rlike("[0-9][.eE]|-0"), exact(parsed)).otherwise(parsed))
 
 
 def label_or_empty(labels: Column, key: str) -> Column:

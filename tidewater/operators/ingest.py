@@ -92,6 +92,7 @@ FRAGMENT_DDL = (
     "partial boolean, message string, tie bigint"
 )
 BUCKET = dt.timedelta(minutes=1)
+UNDECODABLE_SLICES = 1 << 16
 
 
 def fragments(decoded: DataFrame) -> DataFrame:
@@ -111,12 +112,16 @@ def number_pieces(frags: DataFrame, bucket: dt.timedelta = BUCKET) -> DataFrame:
     per-slice totals (few rows) give every piece its global record number
     ``record`` and tell whether it is ``whole`` (a complete record) or part of
     a record that crosses a slice.  Undecodable lines (NULL stream) count as
-    final, so each is a record of its own.
+    final, so each is a record of its own; they all carry their file's time, so
+    they are dealt to slices by content.
     """
+    slice_ = F.when(F.col("stream").isNull(), F.pmod("tie", F.lit(UNDECODABLE_SLICES))).otherwise(
+        F.floor(F.col("us") / F.lit(micros(bucket)))
+    )
     keyed = (
         frags.withColumn("us", F.unix_micros("ts"))
         .withColumn("ns", sub_micro_nanos(F.col("time_text")))
-        .withColumn("minute", F.floor(F.col("us") / F.lit(micros(bucket))))
+        .withColumn("minute", slice_)
         .withColumn("closes", F.coalesce((~F.col("partial")).cast("long"), F.lit(1)))
     )
     in_minute = Window.partitionBy("path", "stream", "minute").orderBy("us", "ns", "tie")
@@ -153,8 +158,11 @@ def number_pieces(frags: DataFrame, bucket: dt.timedelta = BUCKET) -> DataFrame:
 
 def minute_offsets(pieces: DataFrame) -> DataFrame:
     """Per (path, stream, slice): final fragments in earlier slices
-    (``offset``) and whether the previous slice ended on a final fragment."""
-    per_minute = pieces.groupBy("path", "stream", "minute").agg(
+    (``offset``) and whether the previous slice ended on a final fragment.
+
+    Asking for ``parts`` makes this read the same columns as the pieces
+    themselves, so Spark decodes and shuffles the lines once for both."""
+    per_minute = pieces.where(F.size("parts") > 0).groupBy("path", "stream", "minute").agg(
         F.sum("closed").alias("n_closed"), F.max_by("closed", "piece").alias("last_closed")
     )
     over_minutes = Window.partitionBy("path", "stream").orderBy("minute")
@@ -292,10 +300,10 @@ def apply_pod_parser(
 
 
 def with_log_level(df: DataFrame, message: str = "message") -> DataFrame:
-    """Level from the record's ``level`` field or its text (``fields['log']``
-    for merged records, else the message)."""
+    """Level from the record's ``level`` field or its text: the message if it
+    is still there, else ``fields['log']``."""
     existing = F.col("fields")["level"]
-    text = F.when(F.col("fields").isNotNull(), F.col("fields")["log"]).otherwise(F.col(message))
+    text = F.coalesce(F.col(message), F.col("fields")["log"])
     return df.withColumn("level", log_level(existing, text))
 
 

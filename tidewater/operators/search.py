@@ -97,16 +97,19 @@ def _ranked(counts: DataFrame, partition: list[str], term: str, size: int) -> Da
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= size)
 
 
-def top_terms(df: DataFrame, term: Column, name: str, size: int = 10) -> DataFrame:
+def top_terms(df: DataFrame, term: Column, name: str, size: int = 10, share: str | None = None) -> DataFrame:
     """The ``size`` most frequent non-NULL values of ``term``, ties to the
     smaller value.  Spark turns the rank filter into a per-partition limit
-    before the single ranking partition."""
+    before the single ranking partition.  ``share`` names a column for each
+    value's share of all non-NULL ones; it is worked out from the counts."""
     counts = (
         df.select(term.alias(name))
         .where(F.col(name).isNotNull())
         .groupBy(name)
         .agg(F.count(F.lit(1)).alias("doc_count"))
     )
+    if share:
+        counts = counts.withColumn(share, F.col("doc_count") / F.sum("doc_count").over(Window.partitionBy()))
     return _ranked(counts, [], name, size)
 
 
@@ -143,9 +146,9 @@ def nested_top_terms(
     """Top ``sizes[0]`` outer values by total count, then the top ``sizes[1]``
     inner values within each.
 
-    One aggregation on (outer, inner) feeds both levels: outer totals are sums
-    of the pair counts (NULL inner values included), so the raw rows are
-    shuffled once.
+    One aggregation on (outer, inner) feeds both levels, so the records are read
+    and shuffled once.  Only the top inner values of each outer one reach the
+    ranking of the outer ones.
     """
     o, i = names
     pairs = (
@@ -154,18 +157,13 @@ def nested_top_terms(
         .groupBy(o, i)
         .agg(F.count(F.lit(1)).alias("doc_count"))
     )
-    totals = pairs.groupBy(o).agg(F.sum("doc_count").alias(f"{o}_count"))
-    w_outer = Window.orderBy(F.col(f"{o}_count").desc(), F.col(o).asc())
-    top_outer = totals.withColumn(f"{o}_rank", F.row_number().over(w_outer)).where(
-        F.col(f"{o}_rank") <= sizes[0]
-    )
-    w_inner = Window.partitionBy(o).orderBy(F.col("doc_count").desc(), F.col(i).asc())
-    top_inner = (
-        pairs.where(F.col(i).isNotNull())
-        .join(top_outer.select(o), o, "left_semi")
-        .withColumn(f"{i}_rank", F.row_number().over(w_inner))
-        .where(F.col(f"{i}_rank") <= sizes[1])
-    )
-    return top_inner.join(top_outer, o).select(
+    # NULL inner values count for the total and come last, so that an outer value
+    # without any other keeps a row, and with it its rank.
+    of_outer = Window.partitionBy(o)
+    by_count = of_outer.orderBy(F.col(i).isNull(), F.col("doc_count").desc(), F.col(i).asc())
+    top_inner = pairs.withColumn(f"{o}_count", F.sum("doc_count").over(of_outer)).withColumn(f"{i}_rank", F.row_number().over(by_count))
+    by_total = Window.orderBy(F.col(f"{o}_count").desc(), F.col(o).asc())
+    top_outer = top_inner.where(F.col(f"{i}_rank") <= sizes[1]).withColumn(f"{o}_rank", F.dense_rank().over(by_total))
+    return top_outer.where((F.col(f"{o}_rank") <= sizes[0]) & F.col(i).isNotNull()).select(
         o, f"{o}_count", f"{o}_rank", i, "doc_count", f"{i}_rank"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ingest as I
 from tidewater.session import run_folder, use_utc
-from tidewater.sources.logs import write_daily_logs
+from tidewater.sources.logs import read_logs, write_daily_logs
 from tidewater.sources.tables import read_pod_meta, read_table
 
 
@@ -63,9 +63,8 @@ def records_pipeline(
 
 
 def log_ingest(spark: SparkSession, lines: DataFrame, pods: DataFrame, path: str) -> DataFrame:
-    """Run the pipeline, append to ``path`` by event date, return what it holds."""
-    write_daily_logs(log_pipeline(lines, pods), path)
-    return spark.read.parquet(path)
+    """Run the pipeline, append to ``path`` by event date, return the records written."""
+    return read_logs(spark, path, run=write_daily_logs(log_pipeline(lines, pods), path))
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.timefn import utc
 from tidewater.operators import search as S
-from tidewater.session import run_folder, shared_root, use_utc
+from tidewater.session import run_folder, use_utc
 from tidewater.sources.logs import read_logs, write_daily_logs
-from tidewater.sources.tables import read_log_records
+from tidewater.sources.tables import read_log_records, stored_once
 
 DEFAULT_NOW = utc("2026-03-09T00:00:00Z")
 
@@ -94,19 +94,7 @@ def log_level_distribution(logs: DataFrame, as_written: bool = False) -> DataFra
     *without* a level grouped by level, which is always empty.
     """
     have = S.field_exists(logs, "level", negate=as_written)
-    counts = S.top_terms(have, F.col("level"), "level", 10)
-    total = have.agg(F.count(F.lit(1)).alias("total")).withColumn("one", F.lit(1))
-    # ``total`` is a single row, so the join only attaches the denominator.
-    return (
-        counts.withColumn("one", F.lit(1))
-        .join(F.broadcast(total), "one")
-        .select(
-            "level",
-            "doc_count",
-            (F.col("doc_count") / F.col("total")).alias("share"),
-            "rank",
-        )
-    )
+    return S.top_terms(have, F.col("level"), "level", 10, share="share").select("level", "doc_count", "share", "rank")
 
 
 def top_error_pods(logs: DataFrame) -> DataFrame:
@@ -146,11 +134,9 @@ def log_report(
         interval = S.auto_interval(lookback)
     window = log_time_slice(logs, now, lookback)
     if materialize:
-        # Every panel reads the one slice: checkpoint it to the shared folder
-        # so the stored records are scanned and parsed once.  The slice is
-        # bounded by the look-back, not by the table.
-        shared_root(logs.sparkSession)
-        window = window.checkpoint(eager=True)
+        # Every panel reads the one slice, so the stored records are scanned and
+        # parsed once.  The slice is bounded by the look-back, not by the table.
+        window = stored_once(window, "log_report")
     boards = {
         "overview": {
             "log_volume_by_namespace": lambda: log_volume_by_namespace(window, interval),
@@ -204,10 +190,9 @@ def log_arrival_lag(logs: DataFrame) -> DataFrame:
 
 
 def daily_log_partitions(spark: SparkSession, logs: DataFrame, path: str) -> DataFrame:
-    """Append records to ``path`` partitioned by UTC event date and return what
-    the folder now holds."""
-    write_daily_logs(logs, path)
-    return spark.read.parquet(path)
+    """Append records to ``path`` partitioned by UTC event date and return the
+    rows written."""
+    return read_logs(spark, path, run=write_daily_logs(logs, path))
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:

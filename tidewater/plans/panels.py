@@ -10,6 +10,7 @@ panels add an unlabelled zero row where a step has none.
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from tidewater.functions.maps import label_or_empty
 from tidewater.functions.timefn import utc
 from tidewater.operators import vectors as V
 from tidewater.operators.vectors import Grid
-from tidewater.session import shared_root, use_utc
-from tidewater.sources.tables import read_metric_samples, read_metric_samples_of
+from tidewater.session import use_utc
+from tidewater.sources.tables import read_metric_samples, read_metric_samples_of, stored_once
 
 AT = utc("2026-03-08T18:00:00Z")
 RANGE = Grid(utc("2026-03-08T00:00:00Z"), utc("2026-03-09T00:00:00Z"), dt.timedelta(minutes=5))
@@ -363,16 +364,34 @@ DASHBOARDS = {
     ],
 }
 
+#: How far back each dashboard looks.
+LOOK_BACKS = {
+    "platform_overview": dt.timedelta(hours=24),
+    "infrastructure": dt.timedelta(hours=3),
+    "data_pipeline": dt.timedelta(hours=24),
+    "spark_autoscaling": dt.timedelta(days=7),
+}
+
 _KEY_COLUMNS = ("series", "label_role", "namespace", "instance", "direction", "kind", "phase", "metric", "quantile")
 
 
-def metric_dashboard_refresh(samples: DataFrame, dashboard: str, grid: Grid = RANGE) -> DataFrame:
+def dashboard_range(dashboard: str, now: dt.datetime = RANGE.end, step: dt.timedelta = RANGE.step) -> Grid:
+    """The dashboard's own range up to ``now``."""
+    return Grid(now - LOOK_BACKS[dashboard], now, step)
+
+
+def metric_dashboard_refresh(samples: DataFrame, dashboard: str, grid: Grid | None = None, **chosen: list[str] | None) -> DataFrame:
     """Every panel of one dashboard in one result: ``dashboard, panel,
-    eval_ts, key, value``.  Range panels run over ``grid``; instant panels
-    at its end, as a refresh shows the latest value."""
-    parts = []
+    eval_ts, key, value``.  Range panels run over ``grid`` (by default the
+    dashboard's own range); instant panels at its end, as a refresh shows the
+    latest value.  ``nodes`` and ``namespaces`` can be chosen; a choice applies
+    to the panels that have it."""
+    grid, parts = grid or dashboard_range(dashboard), []
+    if unknown := set(chosen) - {"nodes", "namespaces"}:
+        raise ValueError(f"dashboards have no choice of {', '.join(sorted(unknown))}")
     for panel in DASHBOARDS[dashboard]:
-        df = panel(samples, grid.end) if panel in INSTANT else panel(samples, grid)
+        choice = {name: values for name, values in chosen.items() if name in inspect.signature(panel).parameters}
+        df = panel(samples, grid.end if panel in INSTANT else grid, **choice)
         keys = [c for c in _KEY_COLUMNS if c in df.columns]
         key = F.to_json(F.struct(*keys)) if keys else F.lit("{}")
         parts.append(
@@ -477,12 +496,11 @@ executor_nodes_over_time_job = panel_runner(executor_nodes_over_time)
 
 
 def dashboard_samples(samples: DataFrame, grid: Grid = RANGE) -> DataFrame:
-    """The samples any panel of a refresh over ``grid`` can see, parsed once
-    and checkpointed to the shared folder, so every panel reads them instead
-    of scanning and parsing the raw table again.  The slice is bounded by the
-    grid plus the longest window (one day), not by the table."""
-    shared_root(samples.sparkSession)
-    return V.in_reach(samples, grid, DAY).checkpoint(eager=True)
+    """The samples any panel of a refresh over ``grid`` can see, parsed and
+    stored once in the order of their metrics, so a panel reads only its own.
+    The slice is bounded by the grid plus the longest window (one day), not by
+    the table."""
+    return stored_once(V.in_reach(samples, grid, DAY).sortWithinPartitions("metric"), "dashboard_samples")
 
 
 def metric_dashboard_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,16 @@ def with_log_date(logs: DataFrame) -> DataFrame:
 
 
 def write_daily_logs(logs: DataFrame, path: str) -> str:
-    """Append records to ``path``, one partition per UTC event date."""
-    with_log_date(logs).write.mode("append").partitionBy("log_date").parquet(path)
-    return path
+    """Append records to ``path``, one partition per UTC event date, and return
+    the mark of this run, by which ``read_logs`` finds exactly these records.
+
+    Records are dealt to the writing tasks by date, so a date gets a few large
+    files; busy dates are split.
+    """
+    run = f"r{uuid.uuid4().hex}"
+    rows = with_log_date(logs).withColumn("run", F.lit(run)).hint("rebalance", "log_date")
+    rows.write.mode("append").partitionBy("log_date", "run").parquet(path)
+    return run
 
 
 def read_logs(
@@ -35,13 +43,17 @@ def read_logs(
     path: str,
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
+    run: str | None = None,
 ) -> DataFrame:
-    """Read daily-partitioned records, optionally those with ``start <= ts <= end``.
+    """Read daily-partitioned records, optionally those with ``start <= ts <= end``
+    or those that one ``run`` has appended.
 
     The ``log_date`` bounds are derived from the ``ts`` bounds, so only the
     partitions that overlap the range are listed and scanned.
     """
     logs = spark.read.parquet(path)
+    if run is not None:
+        logs = logs.where(F.col("run") == run)
     if start is not None:
         logs = logs.where(
             (F.col("log_date") >= F.lit(_utc_date(start)))
@@ -52,7 +64,7 @@ def read_logs(
             (F.col("log_date") <= F.lit(_utc_date(end)))
             & (F.col("ts") <= ts_literal(end))
         )
-    return logs
+    return logs.drop("run")
 
 
 def read_container_logs(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.maps import json_object_map
+from tidewater.session import run_folder
 
 KUBERNETES_SCHEMA = (
     "struct<namespace_name:string,pod_name:string,container_name:string,"
@@ -27,6 +28,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored_once(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to a new shared folder and read from there, for jobs that
+    read them several times; each reader scans only the columns it needs."""
+    path = run_folder(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def parse_kubernetes(col: Column) -> Column:
     """The stored ``kubernetes`` JSON text as a struct with map labels."""
     return F.from_json(col, KUBERNETES_SCHEMA)

@@ -20,12 +20,14 @@ import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pyspark import cloudpickle
 
 from tidewater.functions.timefn import micros
 from tidewater.session import run_folder, use_utc
+from tidewater.sources.tables import read_table
 from tidewater.streaming.common import interval_text, start, table_stream
 
 # The per-group function and its helper class travel to the Python workers by
@@ -109,8 +111,12 @@ class GroupClock:
         return None
 
 
-def digest_function(wait: dt.timedelta, interval: dt.timedelta, repeat: dt.timedelta):
-    """The per-group function for ``applyInPandasWithState``."""
+def digest_function(wait: dt.timedelta, interval: dt.timedelta, repeat: dt.timedelta, until: int | None = None):
+    """The per-group function for ``applyInPandasWithState``.
+
+    Watermarks are whole milliseconds.  ``until``, the exact time in microseconds
+    at which a finite input ends, lets the checks of its last one run too.
+    """
     w, i, r = micros(wait), micros(interval), micros(repeat)
 
     def run(key, frames, state):
@@ -121,13 +127,17 @@ def digest_function(wait: dt.timedelta, interval: dt.timedelta, repeat: dt.timed
                 [t, a, s] for t, a, s in zip(_micros_of(pdf["ts"]), pdf["alert_id"], pdf["status"])
             )
         clock = GroupClock(st, w, i, r)
-        digests = clock.advance(state.getCurrentWatermarkMs() * 1000)
+        reached = state.getCurrentWatermarkMs() * 1000
+        if until is not None:
+            reached = max(reached, min(reached + 999, until))
+        digests = clock.advance(reached)
         wake = clock.wake_at()
         if wake is None and not st["pending"]:
             state.remove()
         else:
             state.update((json.dumps(st),))
-            state.setTimeoutTimestamp(max(wake // 1000, state.getCurrentWatermarkMs() + 1))
+            # a timeout fires when the watermark is past it
+            state.setTimeoutTimestamp(max(wake // 1000 - 1, state.getCurrentWatermarkMs() + 1))
         if digests:
             yield pd.DataFrame({
                 "alertname": [alertname] * len(digests),
@@ -146,6 +156,7 @@ def alert_digests(
     interval: dt.timedelta = dt.timedelta(minutes=5),
     repeat: dt.timedelta = dt.timedelta(hours=12),
     lateness: dt.timedelta = dt.timedelta(minutes=10),
+    until: int | None = None,
 ) -> DataFrame:
     """Streaming digests per (alertname, namespace)."""
     return (
@@ -153,7 +164,7 @@ def alert_digests(
         .withWatermark("ts", interval_text(lateness))
         .groupBy("alertname", "namespace")
         .applyInPandasWithState(
-            digest_function(wait, interval, repeat),
+            digest_function(wait, interval, repeat, until),
             OUTPUT_DDL,
             STATE_DDL,
             "append",
@@ -180,8 +191,9 @@ def group_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "group_alerts")
     alerts = table_stream(spark, tables_dir, "alert_changes")
+    until = read_table(spark, tables_dir, "alert_changes").agg(F.unix_micros(F.max("ts"))).first()[0]
     q = run_alert_digests(
-        alerts, f"{root}/digests", f"{root}/checkpoint", available_now=True, lateness=dt.timedelta(0)
+        alerts, f"{root}/digests", f"{root}/checkpoint", available_now=True, lateness=dt.timedelta(0), until=until
     )
     q.awaitTermination()
     return spark.read.schema(OUTPUT_DDL).parquet(f"{root}/digests").select(
