@@ -46,8 +46,9 @@ def made_up_texts():
     return docs + [("to be or not to be " * 5_000, "en")]
 
 
-@pytest.mark.parametrize("top", [2000, 7])
-def test_same_as_counting_everything(spark, top):
+@pytest.mark.parametrize("top, numbered", [(2000, phrases.MAX_NUMBERED), (7, phrases.MAX_NUMBERED), (2000, 0)])
+def test_same_as_counting_everything(spark, monkeypatch, top, numbered):
+    monkeypatch.setattr(phrases, "MAX_NUMBERED", numbered)
     docs = made_up_texts()
     found = phrases.find_phrases(spark.createDataFrame(docs, "text string, lang string"), min_count=10, top=top)
     expected = plainly(docs, 10, top)
@@ -65,22 +66,22 @@ def test_empty_table(spark):
     assert phrases.find_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
 
 
-@pytest.mark.parametrize("shard_bits", [0, 7, 13])
-def test_filters_lose_nothing(shard_bits):
+@pytest.mark.parametrize("shard_bits, id_bytes", [(0, 8), (7, 8), (13, 8), (0, 3), (7, 3), (13, 3)])
+def test_filters_lose_nothing(shard_bits, id_bytes):
     rng = np.random.default_rng(2)
-    rows = rng.choice(rng.integers(0, 1 << 63, (3000, 3), np.uint64), 9000)
+    rows = rng.choice(rng.integers(0, 1 << (8 * id_bytes - 1), (3000, 3), np.uint64), 9000)
     rows[:9] = rows[0]
     rows[:600, 1:] = rows[0, 1:]
     # two made-up entries with one address
-    entries = [np.append(n, n[:1] + np.uint64(i > 0)) for i, n in enumerate(quotient_filter.permute(list(rows.T)))]
+    entries = [np.append(n, n[:1] + np.uint64(i > 0)) for i, n in enumerate(quotient_filter.permute(list(rows.T), id_bytes))]
     counts = rng.integers(1, 400, len(entries[0]))
     expected = Counter()
     for row, n in zip(zip(*(e.tolist() for e in entries)), counts.tolist()):
         expected[row] += n
-    packed = list(quotient_filter.pack(*quotient_filter.add_up(entries, counts), shard_bits))
+    packed = list(quotient_filter.pack(*quotient_filter.add_up(entries, counts), shard_bits, id_bytes))
     found = {}
     for shard, data in packed:
-        numbers, n = quotient_filter.unpack(data, 3, shard, shard_bits)
+        numbers, n = quotient_filter.unpack(data, 3, shard, shard_bits, id_bytes)
         found |= dict(zip(zip(*(e.tolist() for e in numbers)), n.tolist()))
     assert found == expected
-    assert all(np.array_equal(a, b) for a, b in zip(quotient_filter.permute(quotient_filter.permute(list(rows.T))), rows.T))
+    assert all(np.array_equal(a, b) for a, b in zip(quotient_filter.permute(quotient_filter.permute(list(rows.T), id_bytes), id_bytes), rows.T))

@@ -2,8 +2,10 @@
 
 Three passes over the texts count words, pairs of frequent words, and longer
 phrases all of whose pairs are frequent; no phrase can be frequent otherwise.
-Which words and pairs are frequent reaches the next pass as a bitmap of fixed
-size: a wrong bit only has a rare phrase counted, which is then left out.
+Frequent words are numbered, so that an n-gram packs into few bytes; only if there
+are too many of them to send to every task do their hashes stay.  Which hashes and
+pairs are frequent reaches the next pass as a bitmap of fixed size: a wrong bit only
+has a rare phrase counted, which is then left out.
 Each task counts its n-grams in quotient filters, and the filters of a shard are
 merged in one place.  Everything is counted for each language apart.
 """
@@ -32,6 +34,13 @@ BLOCK_BYTES = 4 << 20
 #: N-grams that a task holds before it writes them to filters, and that a shard gets about.
 ENTRIES = 1 << 20
 MIN_SHARD_BITS = 7
+#: Up to so many frequent words (32 MB of hashes) are numbered.
+MAX_NUMBERED = 1 << 22
+NUMBER_BYTES = 3
+#: More shards need longer addresses than a number has.
+MAX_NUMBERED_SHARD_BITS = 8 * NUMBER_BYTES - qf.MIN_SLOT_BITS
+#: Spreads the numbers, so that their top bits differ too; odd, so that they stay distinct.
+_SPREAD, _NUMBERS = np.uint64(0x9E3779), np.uint64((1 << 8 * NUMBER_BYTES) - 1)
 
 # A-Z become a-z, breaks become line breaks; only space and tab divide words otherwise.
 _READ = np.arange(256, dtype=np.uint8)
@@ -96,14 +105,27 @@ def _is_set(bits: np.ndarray, addresses: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def _count_ngrams(docs: DataFrame, widths: tuple[int, ...], may_join: Callable, min_count: int, shard_bits: int) -> DataFrame:
+def _pair_address(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return tb.mix(a ^ tb.mix(b + np.uint64(1)))
+
+
+def _numbers_of(hashes: np.ndarray, numbered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word by its place in the sorted hashes, and whether it is there."""
+    at = np.minimum(np.searchsorted(numbered, hashes), len(numbered) - 1)
+    return (at.astype(np.uint64) * _SPREAD) & _NUMBERS, numbered[at] == hashes
+
+
+def _count_ngrams(
+    docs: DataFrame, widths: tuple[int, ...], identify: Callable, may_join: Callable | None, min_count: int, shard_bits: int, id_bytes: int
+) -> DataFrame:
     """``ids`` and count ``a`` of the n-grams of ``widths`` found ``min_count`` times.
-    ``may_join`` tells from two arrays of ids which neighbours a frequent phrase can hold."""
+    ``identify`` gives the ids of hashed words and whether each can be frequent, and
+    ``may_join`` tells from two arrays of ids which neighbours can be."""
 
     def filters(held: dict[int, list]) -> Iterator[pa.RecordBatch]:
         for width, parts in held.items():
             entries = [np.concatenate(numbers) for numbers in zip(*(e for e, _ in parts), strict=True)]
-            packed = list(qf.pack(*qf.add_up(entries, np.concatenate([c for _, c in parts])), shard_bits))
+            packed = list(qf.pack(*qf.add_up(entries, np.concatenate([c for _, c in parts])), shard_bits, id_bytes))
             if packed:
                 shards, data = zip(*packed, strict=True)
                 yield pa.RecordBatch.from_arrays(
@@ -113,14 +135,19 @@ def _count_ngrams(docs: DataFrame, widths: tuple[int, ...], may_join: Callable,
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {width: [] for width in widths}, 0
         for rows, data, offsets in tb.text_blocks(batches, block_bytes=BLOCK_BYTES):
-            ids, piece, *_ = _word_ids(rows, data, offsets)
-            joined = (piece[1:] == piece[:-1]) & may_join(ids[:-1], ids[1:]) if len(ids) else np.zeros(0, bool)
+            hashes, piece, *_ = _word_ids(rows, data, offsets)
+            if not len(hashes):
+                continue
+            ids, known = identify(hashes)
+            joined = (piece[1:] == piece[:-1]) & known[1:] & known[:-1]
+            if may_join:
+                joined &= may_join(ids[:-1], ids[1:])
             for width in widths:
                 runs = joined[: max(0, len(ids) - width + 1)].copy()
                 for i in range(1, width - 1):
                     runs &= joined[i : i + len(runs)]
                 at = np.flatnonzero(runs)
-                held[width].append(qf.add_up(qf.permute([ids[at + i] for i in range(width)]), np.ones(len(at), np.int64)))
+                held[width].append(qf.add_up(qf.permute([ids[at + i] for i in range(width)], id_bytes), np.ones(len(at), np.int64)))
                 size += len(held[width][-1][1])
             if size >= ENTRIES:
                 yield from filters(held)
@@ -130,10 +157,10 @@ def _count_ngrams(docs: DataFrame, widths: tuple[int, ...], may_join: Callable,
 
     def merge(key: tuple, rows: pa.Table) -> pa.Table:
         width, shard = (k.as_py() for k in key)
-        parts = [qf.unpack(packed.as_py(), width, shard, shard_bits) for packed in rows.column("filter")]
+        parts = [qf.unpack(packed.as_py(), width, shard, shard_bits, id_bytes) for packed in rows.column("filter")]
         entries, counts = qf.add_up([np.concatenate(n) for n in zip(*(e for e, _ in parts), strict=True)], np.concatenate([c for _, c in parts]))
         often = counts >= min_count
-        ids = np.column_stack(qf.permute([numbers[often] for numbers in entries])).view(np.int64)
+        ids = np.column_stack(qf.permute([numbers[often] for numbers in entries], id_bytes)).view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * width), pa.array(ids.ravel()))
         return pa.table({"ids": lists, "a": counts[often]})
 
@@ -169,19 +196,30 @@ def find_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, top:
     total = totals.agg(F.sum("n")).first()[0] or 0
     shard_bits = max(MIN_SHARD_BITS, (total // ENTRIES).bit_length())
 
-    frequent = spark.sparkContext.broadcast(_bitmap(words.select(F.col("id").alias("address"))))
-    of_frequent_words = lambda a, b: _is_set(frequent.value, a) & _is_set(frequent.value, b)
-    pairs = _count_ngrams(docs, (2,), of_frequent_words, min_count, shard_bits).checkpoint()
+    if words.count() <= MAX_NUMBERED and shard_bits <= MAX_NUMBERED_SHARD_BITS:
+        id_bytes, hashes = NUMBER_BYTES, words.select("id").toArrow().column("id").to_numpy().view(np.uint64)
+        numbered = spark.sparkContext.broadcast(np.unique(hashes) if len(hashes) else np.zeros(1, np.uint64))
+        identify = lambda hashes: _numbers_of(hashes, numbered.value)
+
+        @F.arrow_udf("long")
+        def number(ids: pa.Array) -> pa.Array:
+            return pa.array(identify(ids.to_numpy().view(np.uint64))[0].view(np.int64))
+
+        words = words.withColumn("id", number("id")).checkpoint()
+    else:
+        id_bytes, frequent = 8, spark.sparkContext.broadcast(_bitmap(words.select(F.col("id").alias("address"))))
+        identify = lambda hashes: (hashes, _is_set(frequent.value, hashes))
+    pairs = _count_ngrams(docs, (2,), identify, None, min_count, shard_bits, id_bytes).checkpoint()
     phrases = pairs
     if max_words > 2:
 
         @F.arrow_udf("long")
         def address(first: pa.Array, second: pa.Array) -> pa.Array:
-            return pa.array(qf.permute([first.to_numpy().view(np.uint64), second.to_numpy().view(np.uint64)])[0].view(np.int64))
+            return pa.array(_pair_address(first.to_numpy().view(np.uint64), second.to_numpy().view(np.uint64)).view(np.int64))
 
         linked = spark.sparkContext.broadcast(_bitmap(pairs.select(address(F.col("ids")[0], F.col("ids")[1]).alias("address"))))
-        of_frequent_pairs = lambda a, b: _is_set(linked.value, qf.permute([a, b])[0])
-        longer = _count_ngrams(docs, tuple(range(3, max_words + 1)), of_frequent_pairs, min_count, shard_bits)
+        of_frequent_pairs = lambda a, b: _is_set(linked.value, _pair_address(a, b))
+        longer = _count_ngrams(docs, tuple(range(3, max_words + 1)), identify, of_frequent_pairs, min_count, shard_bits, id_bytes)
         phrases = pairs.union(longer).checkpoint()
 
     ids, size = F.col("ids"), F.size("ids")

@@ -1,11 +1,12 @@
-"""Counting quotient filters of n-grams of 64-bit word ids.
+"""Counting quotient filters of n-grams of word ids.
 
 An n-gram's ids are permuted so that the first number, the address, is spread
 evenly; the permutation can be undone, so a filter loses nothing.  The top bits
 of an address name its shard and slot and aren't stored: a filter holds how many
 entries each slot has, then in the order of the addresses their low bytes, the
-other ids, and the counts.  The other ids stand in the filter once each, and the
-entries name them by number.  Filters of one shard merge by adding up.
+other ids in full, and the counts.  Filters of one shard merge by adding up.
+
+Ids have ``id_bytes`` bytes: eight if they are hashes, fewer if words are numbered.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ MIN_SLOT_BITS = 4
 LARGE = 255
 
 
-def permute(ids: list[np.ndarray]) -> list[np.ndarray]:
+def permute(ids: list[np.ndarray], id_bytes: int = 8) -> list[np.ndarray]:
     """Address and other ids of each n-gram; given those, its ids."""
     spread = np.uint64(0)
     for others in ids[1:]:
         spread = mix(others ^ spread) + np.uint64(0x632BE59BD9B4E019)
-    return [ids[0] ^ spread, *ids[1:]]
+    return [ids[0] ^ (spread >> np.uint64(64 - 8 * id_bytes)), *ids[1:]]
 
 
 def _changes(entries: list[np.ndarray]) -> list[np.ndarray]:
@@ -54,40 +55,38 @@ def _named_bits(shard_bits: int) -> int:
     return -(-(shard_bits + MIN_SLOT_BITS) // 8) * 8
 
 
-def pack(entries: list[np.ndarray], counts: np.ndarray, shard_bits: int) -> Iterator[tuple[int, bytes]]:
+def _low_bytes(numbers: np.ndarray, kept: int) -> np.ndarray:
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8)[:, :kept]
+
+
+def pack(entries: list[np.ndarray], counts: np.ndarray, shard_bits: int, id_bytes: int = 8) -> Iterator[tuple[int, bytes]]:
     """The filter of each shard that has some of the added-up entries."""
     named = _named_bits(shard_bits)
     slots = 1 << (named - shard_bits)
-    top = (entries[0] >> np.uint64(64 - named)).astype(np.int64)
-    low = entries[0].view(np.uint8).reshape(-1, 8)[:, : 8 - named // 8]
+    top = (entries[0] >> np.uint64(8 * id_bytes - named)).astype(np.int64)
+    stored = [_low_bytes(entries[0], id_bytes - named // 8), *(_low_bytes(ids, id_bytes) for ids in entries[1:])]
     bounds = np.searchsorted(top, np.arange((1 << shard_bits) + 1) * slots)
     for shard in np.flatnonzero(np.diff(bounds)):
         part = slice(bounds[shard], bounds[shard + 1])
         runs = np.bincount(top[part] - shard * slots, minlength=slots).astype(np.uint32)
-        words, codes = np.unique(np.concatenate([ids[part] for ids in entries[1:]]), return_inverse=True)
-        numbers = [runs, np.uint32(len(words)), words, low[part], codes.astype(_code_type(len(words)))]
+        numbers = [runs, *(numbers[part] for numbers in stored)]
         numbers += [np.minimum(counts[part], LARGE).astype(np.uint8), counts[part][counts[part] >= LARGE]]
         yield int(shard), b"".join(n.tobytes() for n in numbers)
 
 
-def _code_type(words: int) -> type:
-    return np.uint16 if words <= 1 << 16 else np.uint32
-
-
-def unpack(packed: bytes, width: int, shard: int, shard_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
+def unpack(packed: bytes, width: int, shard: int, shard_bits: int, id_bytes: int = 8) -> tuple[list[np.ndarray], np.ndarray]:
     """Entries and counts of the filter of one shard, for n-grams of ``width`` ids."""
     named = _named_bits(shard_bits)
-    slots, kept = 1 << (named - shard_bits), 8 - named // 8
+    slots = 1 << (named - shard_bits)
     runs = np.frombuffer(packed, np.uint32, slots)
     size, at = int(runs.sum()), runs.nbytes
-    n_words = int(np.frombuffer(packed, np.uint32, 1, at)[0])
-    words, at = np.frombuffer(packed, np.uint64, n_words, at + 4), at + 4 + 8 * n_words
-    address = np.zeros((size, 8), np.uint8)
-    address[:, :kept] = np.frombuffer(packed, np.uint8, size * kept, at).reshape(-1, kept)
-    top = np.repeat(np.arange(shard * slots, (shard + 1) * slots, dtype=np.uint64), runs)
-    codes = np.frombuffer(packed, _code_type(n_words), size * (width - 1), at + size * kept)
-    entries, at = [address.view(np.uint64)[:, 0] | (top << np.uint64(64 - named))], at + size * kept + codes.nbytes
-    entries += np.split(words[codes], width - 1)
+    entries = []
+    for kept in (id_bytes - named // 8, *[id_bytes] * (width - 1)):
+        numbers = np.zeros((size, 8), np.uint8)
+        numbers[:, :kept] = np.frombuffer(packed, np.uint8, size * kept, at).reshape(size, kept)
+        entries.append(numbers.view(np.uint64)[:, 0])
+        at += size * kept
+    entries[0] |= np.repeat(np.arange(shard * slots, (shard + 1) * slots, dtype=np.uint64), runs) << np.uint64(8 * id_bytes - named)
     counts = np.frombuffer(packed, np.uint8, size, at).astype(np.int64)
     counts[counts == LARGE] = np.frombuffer(packed, np.int64, offset=at + size)
     return entries, counts
