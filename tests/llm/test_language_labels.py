@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidewater.llm.language_id import correct_languages
+from tidewater.llm.language_id import correct_languages, fit_languages, held_out, identify_languages, language_id_job
 
 
 def test_wrong_labels_are_corrected_and_right_ones_stay(spark, data_root):
@@ -16,3 +16,26 @@ def test_wrong_labels_are_corrected_and_right_ones_stay(spark, data_root):
     clean, wrong = both.where(~spoilt), both.where(spoilt)
     assert clean.where("found = lang").count() >= 0.995 * clean.count()
     assert wrong.where("found = lang").count() >= 0.8 * wrong.count() > 10
+
+
+def test_held_out_documents(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("lang IS NOT NULL AND length(text) > 50").select("doc_id", "lang")
+    judged = language_id_job(spark, folder).join(docs, "doc_id").where("held_out")
+    assert judged.where("lang_pred = lang").count() >= 0.99 * judged.count() > 100
+
+
+def test_neighbours_do_not_matter(spark, data_root):
+    model = fit_languages(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where(~held_out(F.col("doc_id"))))
+    texts = ["the end", "é", "", None, "12 %", "x", "ein Wort und noch eines", "ß"]
+    find = lambda some: [(r.lang_pred, round(r.score, 9)) for r in identify_languages(spark.createDataFrame([(t,) for t in some], "text string").coalesce(1), model).collect()]
+    together = find(texts)
+    assert together == [find([t])[0] for t in texts]
+    assert [lang == "und" for lang, _ in together] == [False, False, True, True, True, False, False, False]
+
+
+def test_columns_named_like_new_ones_stay(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumns({"score": F.col("doc_id") * 2, "lang_pred": F.lit("own")})
+    found = correct_languages(docs)
+    assert found.columns == docs.columns and found.count() > 0
+    assert found.where("score != doc_id * 2 OR lang_pred != 'own'").isEmpty()

@@ -53,14 +53,14 @@ def family_of(lang: str) -> str:
 
 def trigram_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature number of every byte's trigram, and whether it counts: trigrams
-    with a letter in the middle that do not cross documents."""
+    with a letter in the middle.  A document has a space before and behind it."""
     folded = _FOLD[data].astype(np.uint64)
     padded = np.concatenate(([np.uint64(32)], folded, [np.uint64(32)]))
-    code = padded[:-2] << np.uint64(16) | padded[1:-1] << np.uint64(8) | padded[2:]
-    counts = folded != 32
+    before, after = padded[:-2].copy(), padded[2:].copy()
     inner = offsets[(offsets > 0) & (offsets < len(data))]
-    counts[inner] = counts[inner - 1] = False
-    return (tb.mix(code) % np.uint64(N_FEATURES)).astype(np.int64), counts
+    before[inner] = after[inner - 1] = 32
+    code = before << np.uint64(16) | folded << np.uint64(8) | after
+    return (tb.mix(code) % np.uint64(N_FEATURES)).astype(np.int64), folded != 32
 
 
 def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, epochs: int = 30, seed: int = 5) -> np.ndarray:
@@ -204,7 +204,11 @@ def correct_languages(docs: DataFrame, sure: float = SURE) -> DataFrame:
     predicted with a score of at least ``sure``, unless the model has no rows of
     the given one to know it by.  Each half of the documents is judged by a model
     of the other half, so that no wrong label is learned from the row it stands in.
+    All other columns stay as they are, whatever their names.
     """
+    names = docs.columns
+    own_name = {c: f"given {c}" for c in names if c in ("lang_pred", "score")}
+    docs = docs.withColumnsRenamed(own_name)
     half = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
     halves = [docs.where(half), docs.where(~half)]
     models = [fit_languages(x, cost=DOUBTING_COST) for x in halves]
@@ -214,7 +218,7 @@ def correct_languages(docs: DataFrame, sure: float = SURE) -> DataFrame:
         found = identify_languages(rows, model).where(F.col("lang_pred") != UNDETERMINED)
         wrong = F.col("lang").isin(model.langs) & (F.col("score") >= sure)
         lang = F.when(F.col("lang").isNull() | wrong, F.col("lang_pred")).otherwise(F.col("lang"))
-        checked.append(found.withColumn("lang", lang).select(docs.columns))
+        checked.append(found.withColumn("lang", lang).select([F.col(own_name.get(c, c)).alias(c) for c in names]))
     return checked[0].unionByName(checked[1])
 
 
