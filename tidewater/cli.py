@@ -4,7 +4,7 @@
         --tables s3a://bucket/tables --out s3a://bucket/reports/hourly
 
 ``--list`` prints the job names.  Jobs are the ``<name>_job`` functions of the
-plan and streaming modules; the result replaces the ``--out`` folder.
+plan and streaming modules.  ``--out`` must be a new folder.
 """
 
 from __future__ import annotations
@@ -17,9 +17,14 @@ from pyspark.sql import SparkSession
 
 MODULES = [
     "tidewater.plans.trip_reports",
+    "tidewater.plans.trip_table",
+    "tidewater.plans.trip_durations",
     "tidewater.plans.log_searches",
+    "tidewater.plans.log_upkeep",
+    "tidewater.plans.error_reviews",
     "tidewater.plans.log_pipeline",
     "tidewater.plans.panels",
+    "tidewater.plans.metric_history",
     "tidewater.plans.rule_checks",
     "tidewater.streaming.log_volume",
     "tidewater.streaming.counter_rate",
@@ -43,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run a tidewater job over a table folder.")
     parser.add_argument("job", nargs="?", help="job name, e.g. hourly_aggregation")
     parser.add_argument("--tables", help="folder holding one <table>.parquet per raw table")
-    parser.add_argument("--out", help="folder to write the result to (replaced)")
+    parser.add_argument("--out", help="new folder to write the result to")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -53,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.tables or not args.out:
         parser.error("give a known job, --tables and --out (see --list)")
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
-    available[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    available[args.job](spark, args.tables).write.parquet(args.out)
     return 0
 
 
