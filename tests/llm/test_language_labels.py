@@ -1,8 +1,11 @@
 """Given language labels are checked against the texts."""
 
+import tracemalloc
+
+import numpy as np
 from pyspark.sql import functions as F
 
-from tidewater.llm.language_id import correct_languages, fit_languages, held_out, identify_languages, language_id_job
+from tidewater.llm.language_id import correct_languages, fit_languages, fit_svm, held_out, identify_languages, language_id_job
 
 
 def test_wrong_labels_are_corrected_and_right_ones_stay(spark, data_root):
@@ -39,3 +42,14 @@ def test_columns_named_like_new_ones_stay(spark, data_root):
     found = correct_languages(docs)
     assert found.columns == docs.columns and found.count() > 0
     assert found.where("score != doc_id * 2 OR lang_pred != 'own'").isEmpty()
+
+
+def test_fitting_keeps_one_table_of_features():
+    rng = np.random.default_rng(1)
+    side = np.repeat([1, -1], 200)
+    x = np.hstack([rng.normal(size=(400, 2000)) + side[:, None], np.ones((400, 1))])
+    tracemalloc.start()
+    weights = fit_svm(x, side)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.sign(x @ weights) == side).all() and peak < x.nbytes / 2
