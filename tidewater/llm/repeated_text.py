@@ -13,7 +13,9 @@ stands for a short region of text:
 1. anchors are bucketed by gram and refined by their whole region; a region seen
    earlier falls completely,
 2. regions that agree with others only in part (the ends of a repeated passage)
-   send the buckets of their strings, and each bucket's earliest place stays,
+   are compared byte by byte with the earlier ones of their gram; where a gram has
+   many regions, they send the buckets of their strings instead, and each
+   bucket's earliest place stays,
 3. the found strings are cut out of the documents.
 """
 
@@ -29,8 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm import text_bytes as tb
-from tidewater.session import shared_root
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stored_once
 
 GRAM = 16
 LENGTH = 100
@@ -38,8 +39,12 @@ LENGTH = 100
 SPAN = 1 << 22
 #: Every byte of a block takes some hundred bytes of hashes and positions.
 BLOCK_BYTES = 1 << 17
+#: Regions of a gram that are compared in pairs; more of them send their strings.
+PAIRED = 32
+PAIRS_AT_ONCE = 1 << 14
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
+_GRAM_FACTORS = np.array([0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def refine(buckets: np.ndarray, later: int) -> np.ndarray:
@@ -48,49 +53,61 @@ def refine(buckets: np.ndarray, later: int) -> np.ndarray:
     return tb.mix(buckets[:count] * _PAIR + buckets[later : later + count])
 
 
-def string_buckets(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the grams and of the ``length``-byte strings at every position."""
+def string_buckets(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Buckets of the ``length``-byte strings at every position."""
     running, count = tb.running_hash(data), max(len(data) - GRAM + 1, 0)
     starts = np.arange(count)
-    grams = buckets = tb.span_hashes(running, starts, starts + GRAM)
-    width = GRAM
+    buckets, width = tb.span_hashes(running, starts, starts + GRAM), GRAM
     while width < length:
         step = min(width, length - width)
         buckets, width = refine(buckets, step), width + step
-    return grams, buckets
+    return buckets
+
+
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the 16 bytes at every position, read as two 8-byte words."""
+    count = len(data) - GRAM + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    words = np.ndarray(count + 8, "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
+    grams = words[:count] * _GRAM_FACTORS[0]
+    grams ^= grams >> np.uint64(32)
+    words *= _GRAM_FACTORS[1]
+    grams += words[8:]
+    grams ^= grams >> np.uint64(29)
+    grams *= _GRAM_FACTORS[2]
+    return grams
 
 
 def _sliding_smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest value of every ``width`` consecutive ones, from running minima of blocks."""
-    count = len(values) - width + 1
-    padded = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max)
-    padded[: len(values)] = values
-    blocks = padded.reshape(-1, width)
-    forward = np.minimum.accumulate(blocks, axis=1).ravel()
-    backward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(backward[:count], forward[width - 1 : width - 1 + count])
+    """Smallest value of every ``width`` consecutive ones, from those of half as many."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = np.minimum(values[:-step], values[step:]), done + step
+    return values
 
 
 def find_anchors(grams: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of all strings inside documents: the anchor's position, and the
     first and last start of the strings that it stands for."""
     width, found = length - GRAM + 1, []
-    ends = np.repeat(offsets[1:], np.diff(offsets))  # of each byte's document
-    strings = offsets[-1] - length + 1
+    strings, low = offsets[-1] - length + 1, np.uint64((SPAN << 1) - 1)
     for base in range(0, max(strings, 0), SPAN):
         top = min(base + SPAN, strings)
-        part = grams[base : top + width - 1]
         # High bits order by gram, low bits by position, so ties go to the left.
-        keys = (part & ~np.uint64((SPAN << 1) - 1)) | np.arange(len(part), dtype=np.uint64)
-        anchor = (_sliding_smallest(keys, width) & np.uint64((SPAN << 1) - 1)).astype(np.int64) + base
-        start = np.arange(base, top)
-        inside = start + length <= ends[base:top]
-        anchor, start = anchor[inside], start[inside]
-        new = np.ones(len(anchor), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] - start[:-1] > 1)
+        keys = grams[base : top + width - 1] & ~low
+        keys |= np.arange(len(keys), dtype=np.uint64)
+        smallest = _sliding_smallest(keys, width)
+        new = np.ones(top - base, bool)
+        np.not_equal(smallest[1:], smallest[:-1], out=new[1:])
+        new[offsets[(offsets >= base) & (offsets < top)] - base] = True
         first = np.flatnonzero(new)
-        last = np.append(first[1:], len(anchor)) - 1 if len(first) else first
-        found.append((anchor[first], start[first], start[last]))
+        last = np.append(first[1:], top - base) - 1 + base
+        anchor, first = (smallest[first] & low).astype(np.int64) + base, first + base
+        last = np.minimum(last, offsets[tb.document_of(offsets, first) + 1] - length)
+        inside = first <= last
+        found.append((anchor[inside], first[inside], last[inside]))
     if not found:
         return (np.zeros(0, np.int64),) * 3
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
@@ -101,6 +118,15 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.hash("text").alias("version"), "text")
 
 
+def _texts_with(docs: DataFrame, found: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
+    """``doc_id``, ``version`` and ``text`` with the list ``found`` of the ``columns`` of its rows."""
+    listed = found.groupBy("doc_id", "version").agg(F.collect_set(F.struct(*columns)).alias("found"))
+    listed = listed.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
+    keyed = _keyed(docs)
+    joined = keyed.join(listed, keyed["doc_id"].eqNullSafe(listed["_id"]) & (keyed["version"] == listed["_version"]), how)
+    return joined.select("doc_id", "version", "text", "found")
+
+
 def _half(length: int) -> int:
     """Strings that start at least this far before their gram hold as many bytes
     to its left; all others hold more than the rest of ``length`` to its right."""
@@ -118,13 +144,12 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tb.text_blocks(batches, block_bytes=BLOCK_BYTES):
-            grams, strings = string_buckets(data, length)
+            grams = gram_hashes(data)
             anchor, first, last = find_anchors(grams, offsets, length)
             if not len(anchor):
                 continue
-            # Two strings cover a region, as its starts lie close together.
-            region = tb.mix(strings[first] * _PAIR + strings[last] + (anchor - first).astype(np.uint64))
             running = tb.running_hash(data)
+            region = tb.mix(tb.span_hashes(running, first, last + length) * _PAIR + (anchor - first).astype(np.uint64))
             has_left, has_right = anchor - first >= half, anchor - last < half
             begin, end = np.where(has_left, anchor - half, anchor), np.where(has_right, anchor + length - half + 1, anchor)
             sides = tb.span_hashes(running, begin, anchor + GRAM), tb.span_hashes(running, anchor, end)
@@ -150,24 +175,88 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 def region_strings(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The bucket of every string in ``runs`` (``start``, ``strings``), read from its document."""
     schema = T.StructType([docs.schema["doc_id"], *T.DataType.fromDDL("version int, start int, bucket long")])
-    listed = runs.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "strings")).alias("runs"))
-    listed = listed.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
-    keyed = _keyed(docs)
-    joined = keyed.join(listed, keyed["doc_id"].eqNullSafe(listed["_id"]) & (keyed["version"] == listed["_version"]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tb.text_blocks(batches, block_bytes=BLOCK_BYTES):
-            lists = rows.column("runs")
+            lists = rows.column("found")
             found = lists.flatten()
             counts = found.field("strings").to_numpy().astype(np.int64)
             document = np.repeat(np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy()), counts)
             start = np.repeat(found.field("start").to_numpy() - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            _, buckets = string_buckets(data, length)
+            buckets = string_buckets(data, length)
             keys = rows.select(["doc_id", "version"]).take(pa.array(document))
             columns = [*keys.columns, pa.array(start.astype(np.int32)), pa.array(buckets[offsets[document] + start].view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return tb.map_texts(joined, run, schema)
+    return tb.map_texts(_texts_with(docs, runs, ["start", "strings"]), run, schema)
+
+
+def region_texts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """``runs`` with the ``bytes`` that their strings cover, read from their documents."""
+    schema = T.StructType([docs.schema["doc_id"], *T.DataType.fromDDL("version int, gram long, start int, strings int, before int, bytes binary")])
+    own = schema.names[2:-1]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in tb.text_blocks(batches, block_bytes=BLOCK_BYTES):
+            lists = rows.column("found")
+            found = lists.flatten()
+            document = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
+            sizes = found.field("strings").to_numpy().astype(np.int64) + length - 1
+            bounds = np.concatenate(([0], np.cumsum(sizes)))
+            taken = data[np.repeat(offsets[document] + found.field("start").to_numpy() - bounds[:-1], sizes) + np.arange(bounds[-1])]
+            texts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(taken)])
+            keys = rows.select(["doc_id", "version"]).take(pa.array(document))
+            yield pa.RecordBatch.from_arrays([*keys.columns, *(found.field(x) for x in own), texts], names=schema.names)
+
+    return tb.map_texts(_texts_with(docs, runs, own), run, schema)
+
+
+def _pairs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows inside consecutive groups of the given sizes, earlier row first."""
+    first, found = np.cumsum(sizes) - sizes, [np.zeros((2, 0), np.int64)]
+    for size in np.unique(sizes[sizes > 1]):
+        at, (a, b) = first[sizes == size][:, None], np.triu_indices(size, 1)
+        found.append(np.stack([(at + a).ravel(), (at + b).ravel()]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def later_parts(regions: DataFrame, length: int) -> DataFrame:
+    """The strings that a region shares with an earlier one of its gram.
+
+    Bytes that agree without a gap around the gram hold all strings that two
+    regions share.
+    """
+    schema = T.StructType([regions.schema["doc_id"], *T.DataType.fromDDL("version int, start int, strings int")])
+    place = ["doc_id", "version", "start"]
+    groups = regions.groupBy("gram").agg(F.sort_array(F.collect_set(F.struct(*place, "strings", "before", "bytes"))).alias("found"))
+    side = length - GRAM  # bytes that a string can have beside its gram
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("found")
+            found = lists.flatten()
+            start, strings, before = (found.field(x).to_numpy().astype(np.int64) for x in ("start", "strings", "before"))
+            sizes = strings + length - 1
+            after = sizes - before - GRAM
+            # One row per region, with all grams in the same columns.
+            aligned = np.zeros((len(found), length + side), np.uint8)
+            column = np.repeat(side - before - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            aligned[np.repeat(np.arange(len(found)), sizes), column] = np.frombuffer(b"".join(found.field("bytes").to_pylist()), np.uint8)
+            earlier, later = _pairs(lists.value_lengths().to_numpy())
+            parts = [np.zeros((3, 0), np.int64)]
+            for at in range(0, len(later), PAIRS_AT_ONCE):
+                a, b = earlier[at : at + PAIRS_AT_ONCE], later[at : at + PAIRS_AT_ONCE]
+                differ = np.ones((len(a), length + side + 2), bool)  # the outer columns end every match
+                np.not_equal(aligned[a], aligned[b], out=differ[:, 1:-1])
+                left = np.minimum(differ[:, side::-1].argmax(axis=1), np.minimum(before[a], before[b]))
+                right = np.minimum(differ[:, length + 1 :].argmax(axis=1), np.minimum(after[a], after[b]))
+                same = ~differ[:, side + 1 : length + 1].any(axis=1) & (left + right >= side)
+                parts.append(np.stack([b, start[b] + before[b] - left, left + right - side + 1])[:, same])
+            row, start, strings = np.unique(np.concatenate(parts, axis=1), axis=1)
+            keys = [found.field(x).take(pa.array(row)) for x in place[:2]]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(start.astype(np.int32)), pa.array(strings.astype(np.int32))], names=schema.names)
+
+    return tb.map_texts(groups.select("found"), run, schema)
 
 
 def later_strings(strings: DataFrame) -> DataFrame:
@@ -185,27 +274,35 @@ def later_strings(strings: DataFrame) -> DataFrame:
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Runs of strings that start earlier elsewhere: ``doc_id``, ``version`` of
     the text, ``start`` of the first string and the number of ``strings``."""
-    shared_root(docs.sparkSession)
     place = F.struct("doc_id", "version", "start")
-    anchors = anchor_rows(docs, length).repartition("gram")
-    of_region = Window.partitionBy("gram", "region")
+    of_gram, of_region = Window.partitionBy("gram"), Window.partitionBy("gram", "region")
 
     def shared(side: str) -> Column:
         of_side = Window.partitionBy("gram", side)
         return F.col(side).isNotNull() & (F.min("region").over(of_side) != F.max("region").over(of_side))
 
-    judged = anchors.select(
-        "*", (F.min(place).over(of_region) < place).alias("seen"), shared("left").alias("by_left"), shared("right").alias("by_right")
-    )
-    judged = judged.where("seen or by_left or by_right").drop("gram", "region", "left", "right").checkpoint()
+    anchors = anchor_rows(docs, length).repartition("gram").withColumn("seen", F.min(place).over(of_region) < place)
+    met = anchors.withColumn("met", F.count("*").over(of_gram)).where("met > 1")
+    judged = met.select("*", shared("left").alias("by_left"), shared("right").alias("by_right")).where("seen or by_left or by_right")
     # Only the strings on a shared side can be equal to strings of other regions.
     of_left = F.greatest(F.least(F.col("before") - _half(length) + 1, "strings"), F.lit(0))
-    skipped = F.when(F.col("by_left"), 0).otherwise(of_left)
-    count = F.when(F.col("by_right"), F.col("strings")).otherwise(of_left) - skipped
-    runs = judged.where("not seen").select("doc_id", "version", (F.col("start") + skipped).alias("start"), count.cast("int").alias("strings"))
-    partly = later_strings(region_strings(docs, runs, length))
-    whole = judged.where("seen").select("doc_id", "version", "start", F.col("strings").cast("int").alias("strings"))
-    return whole.unionByName(partly)
+    skipped = F.when(F.col("seen") | F.col("by_left"), 0).otherwise(of_left)
+    count = F.when(F.col("seen") | F.col("by_right"), F.col("strings")).otherwise(of_left) - skipped
+    runs = judged.select(
+        "doc_id",
+        "version",
+        (F.col("start") + skipped).cast("int").alias("start"),
+        count.cast("int").alias("strings"),
+        F.when(~F.col("seen"), F.col("gram")).alias("gram"),
+        F.when(~F.col("seen"), F.col("before") - skipped).cast("int").alias("before"),
+        F.when(~F.col("seen"), F.sum((~F.col("seen")).cast("int")).over(of_gram)).alias("regions"),
+    )
+    # Read three times; as columns, these short runs take a fraction of their rows' size.
+    runs = stored_once(runs, "repeated_text")
+    found = runs.where("gram is null").select("doc_id", "version", "start", "strings")
+    few = later_parts(region_texts(docs, runs.where(f"regions between 2 and {PAIRED}"), length), length)
+    many = later_strings(region_strings(docs, runs.where(f"regions > {PAIRED}"), length))
+    return found.unionByName(few).unionByName(many)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True) -> DataFrame:
@@ -219,16 +316,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
     each other.  Other columns are ignored.
     """
     found = repeated_strings(docs, length)
-    cuts = found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "strings")).alias("cuts"))
-    cuts = cuts.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
-    keyed = _keyed(docs)
-    joined = keyed.join(cuts, keyed["doc_id"].eqNullSafe(cuts["_id"]) & (keyed["version"] == cuts["_version"]), "left")
+    joined = _texts_with(docs, found, ["start", "strings"], "left")
     fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept_bytes binary" * with_text
     schema = T.StructType([docs.schema["doc_id"], *T.DataType.fromDDL(fields)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in tb.text_blocks(batches, block_bytes=BLOCK_BYTES):
-            lists = rows.column("cuts")
+            lists = rows.column("found")
             counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
             found = lists.drop_null().flatten()
             at = np.repeat(offsets[:-1], counts) + found.field("start").to_numpy()
@@ -250,7 +344,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
             ]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())][: len(schema)], names=schema.names)
 
-    return tb.map_texts(joined.select("doc_id", "text", "cuts"), run, schema)
+    return tb.map_texts(joined.select("doc_id", "text", "found"), run, schema)
 
 
 def repeated_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
