@@ -53,3 +53,10 @@ def test_fitting_keeps_one_table_of_features():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (np.sign(x @ weights) == side).all() and peak < x.nbytes / 2
+
+
+def test_single_precision_features_give_the_same_machine():
+    rng = np.random.default_rng(2)
+    side = np.repeat([1, -1], 50)
+    x = np.hstack([rng.random((100, 300)) + side[:, None] / 9, np.ones((100, 1))]).astype(np.float32)
+    assert (fit_svm(x, side) == fit_svm(x.astype(np.float64), side)).all()
